@@ -1,0 +1,97 @@
+"""Executor-side NumPy kernels for the iterative solvers.
+
+Training rows are packed into NumPy blocks once and cached on the executors.
+Every solver pass maps each block to partial sums for all running models and
+adds them up in one Spark job; only model-sized arrays reach the driver.
+
+This module only imports NumPy and is shipped to the executors by value, so
+tasks do not need the package installed.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def pack(rows):
+    """Rows ``(run, y, x1..xd)`` to a block: run ids, labels and design matrix with a ones column."""
+    arr = np.asarray(rows, dtype=float)
+    run = arr[:, 0].astype(np.int64)
+    y = arr[:, 1]
+    phi = np.concatenate([np.ones((arr.shape[0], 1)), arr[:, 2:]], axis=1)
+    return run, y, phi
+
+
+def to_blocks(rows_per_block):
+    def fn(it):
+        buf = []
+        for row in it:
+            buf.append(row)
+            if len(buf) >= rows_per_block:
+                yield pack(buf)
+                buf = []
+        if buf:
+            yield pack(buf)
+    return fn
+
+
+def add(a, b):
+    """Sum two partial results (arrays or tuples of arrays)."""
+    if isinstance(a, tuple):
+        return tuple(x + y for x, y in zip(a, b))
+    return a + b
+
+
+def _stable_sigmoid(z):
+    e = np.exp(-np.abs(z))
+    return np.where(z >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
+
+
+def logistic_gradient(block, weights, active):
+    """Sum over the block's rows of (sigma(phi.w) - y) phi, per running model."""
+    run, y, phi = block
+    grad = np.zeros_like(weights)
+    keep = active[run]
+    if not keep.any():
+        return grad
+    run, y, phi = run[keep], y[keep], phi[keep]
+    z = np.einsum("ij,ij->i", phi, weights[run])
+    np.add.at(grad, run, (_stable_sigmoid(z) - y)[:, None] * phi)
+    return grad
+
+
+def hinge_pass(block, theta, delta, mu, steps, active, c):
+    """Smoothed-hinge sums at ``theta + a * delta`` for every step ``a``.
+
+    Returns (loss, grad, hess) with shapes (A, R), (A, R, D), (A, R, D, D): the
+    smoothed hinge loss, its gradient and its Hessian summed over the block's
+    rows of each running model R, at each of the A candidate steps.
+    """
+    run, y, phi = block
+    n_steps, (n_runs, width) = len(steps), theta.shape
+    loss = np.zeros((n_steps, n_runs))
+    grad = np.zeros((n_steps, n_runs, width))
+    hess = np.zeros((n_steps, n_runs, width, width))
+    keep = active[run]
+    if not keep.any():
+        return loss, grad, hess
+    run, y, phi = run[keep], y[keep], phi[keep]
+    sign = np.where(y > 0.5, 1.0, -1.0)
+    m_run = mu[run]
+    for a_i, a in enumerate(steps):
+        point = theta + a * delta
+        margin = sign * np.einsum("ij,ij->i", phi, point[run])
+        gap = 1.0 - margin
+        lin = gap >= m_run
+        quad = (gap > 0) & ~lin
+        value = np.where(lin, gap - 0.5 * m_run, np.where(quad, gap * gap / (2.0 * m_run), 0.0))
+        slope = np.where(lin, -1.0, np.where(quad, -gap / m_run, 0.0))
+        np.add.at(loss[a_i], run, c * value)
+        touched = slope != 0
+        if touched.any():
+            np.add.at(grad[a_i], run[touched], (c * slope[touched] * sign[touched])[:, None] * phi[touched])
+        if quad.any():
+            q = phi[quad]
+            curv = c / m_run[quad]
+            np.add.at(hess[a_i], run[quad], curv[:, None, None] * q[:, :, None] * q[:, None, :])
+    return loss, grad, hess
