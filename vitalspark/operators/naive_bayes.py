@@ -93,15 +93,18 @@ def _log_joint(c: int, features: Sequence[str]) -> Column:
 
 
 def predict(rows: DataFrame, model: DataFrame, features: Sequence[str], by: Sequence[str] = (),
-            output: str = "prediction") -> DataFrame:
+            output: str = "prediction", join_on: Sequence[str] | None = None) -> DataFrame:
     """Attach each row's run model and predict the class with the larger log posterior.
 
     Ties go to class 0; a class absent from training is never predicted, and a
     row with a missing selected feature gets a null prediction. The model table
-    is broadcast: one row per run.
+    is broadcast: one row per run. With ``join_on`` (a subset of ``by``) every
+    row is scored by all runs sharing those keys, and the other run columns
+    are kept in the output.
     """
+    keep = [c for c in by if join_on is not None and c not in join_on]
     if by:
-        joined = rows.join(F.broadcast(model), list(by))
+        joined = rows.join(F.broadcast(model), list(join_on if join_on is not None else by))
     else:
         joined = rows.withColumn(_ONE, F.lit(0)).join(F.broadcast(model), _ONE).drop(_ONE)
     s0, s1 = _log_joint(0, features), _log_joint(1, features)
@@ -112,4 +115,43 @@ def predict(rows: DataFrame, model: DataFrame, features: Sequence[str], by: Sequ
             .when(s0.isNull(), F.lit(1))
             .when(s1.isNull(), F.lit(0))
             .when(s1 > s0, F.lit(1)).otherwise(F.lit(0))).cast("int")
-    return joined.select(*rows.columns, pred.alias(output))
+    return joined.select(*rows.columns, *keep, pred.alias(output))
+
+
+def complement_statistics(assigned: DataFrame, features: Sequence[str], label: str = "Target",
+                          repeat: str = "repeat", fold: str = "fold") -> DataFrame:
+    """Class statistics of every cross-validation training set, without building them.
+
+    ``assigned`` holds each row once per repeat with its held-out fold. The
+    training set of split (repeat, fold) is the repeat's rows minus that fold,
+    so its counts and (shifted) sums are the repeat totals minus the fold's.
+    Only one aggregation over the assignment rows is needed, and the result
+    has the columns of :func:`class_statistics`, one row per split.
+    """
+    centre = assigned.agg(*[F.avg(F.col(f).cast("double")).alias(f) for f in features]).first()
+    shift = {f: float(centre[f] or 0.0) for f in features}
+    sums = []
+    for c in (0, 1):
+        in_c = F.col(label) == c
+        sums.append(F.count_if(in_c).alias(f"n{c}"))
+        for f in features:
+            x = F.when(in_c, F.col(f).cast("double") - F.lit(shift[f]))
+            sums += [F.sum(x).alias(f"s{c}_{f}"), F.sum(x * x).alias(f"q{c}_{f}")]
+    per_fold = assigned.groupBy(repeat, fold).agg(*sums)
+    value_cols = [c for c in per_fold.columns if c not in (repeat, fold)]
+    totals = per_fold.groupBy(repeat).agg(*[F.sum(c).alias(f"t_{c}") for c in value_cols])
+    # One row per split: the product of repeats and folds, not of the data.
+    train = per_fold.join(F.broadcast(totals), repeat).select(
+        repeat, fold, *[(F.col(f"t_{c}") - F.coalesce(F.col(c), F.lit(0))).alias(c) for c in value_cols])
+    out = [repeat, fold, F.col("n0").cast("long").alias("n0"), F.col("n1").cast("long").alias("n1")]
+    for c in (0, 1):
+        n = F.col(f"n{c}").cast("double")
+        for f in features:
+            m = F.col(f"s{c}_{f}") / n
+            out += [(m + F.lit(shift[f])).alias(f"m{c}_{f}"),
+                    F.greatest(F.col(f"q{c}_{f}") / n - m * m, F.lit(0.0)).alias(f"v{c}_{f}")]
+    n_all = F.col("n0").cast("double") + F.col("n1").cast("double")
+    for f in features:
+        m = (F.col(f"s0_{f}") + F.col(f"s1_{f}")) / n_all
+        out.append(F.greatest((F.col(f"q0_{f}") + F.col(f"q1_{f}")) / n_all - m * m, F.lit(0.0)).alias(f"vall_{f}"))
+    return train.select(*out)
