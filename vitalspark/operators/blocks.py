@@ -60,33 +60,35 @@ def logistic_gradient(block, weights, active):
     return grad
 
 
-def hinge_pass(block, theta, delta, mu, steps, active, c):
+def hinge_pass(block, theta, delta, mu, steps, active, c, full_steps):
     """Smoothed-hinge sums at ``theta + a * delta`` for every step ``a``.
 
-    Returns (loss, grad, hess) with shapes (A, R), (A, R, D), (A, R, D, D): the
-    smoothed hinge loss, its gradient and its Hessian summed over the block's
-    rows of each running model R, at each of the A candidate steps.
+    Returns (loss, grad, hess) with shapes (A, R), (F, R, D), (F, R, D, D): the
+    smoothed hinge loss at all A candidate steps, and its gradient and Hessian
+    at the first F of them, summed over the block's rows of each running model.
     """
     run, y, phi = block
     n_steps, (n_runs, width) = len(steps), theta.shape
     loss = np.zeros((n_steps, n_runs))
-    grad = np.zeros((n_steps, n_runs, width))
-    hess = np.zeros((n_steps, n_runs, width, width))
+    grad = np.zeros((full_steps, n_runs, width))
+    hess = np.zeros((full_steps, n_runs, width, width))
     keep = active[run]
     if not keep.any():
         return loss, grad, hess
     run, y, phi = run[keep], y[keep], phi[keep]
     sign = np.where(y > 0.5, 1.0, -1.0)
     m_run = mu[run]
+    base = sign * np.einsum("ij,ij->i", phi, theta[run])
+    move = sign * np.einsum("ij,ij->i", phi, delta[run])
     for a_i, a in enumerate(steps):
-        point = theta + a * delta
-        margin = sign * np.einsum("ij,ij->i", phi, point[run])
-        gap = 1.0 - margin
+        gap = 1.0 - (base + a * move)
         lin = gap >= m_run
         quad = (gap > 0) & ~lin
         value = np.where(lin, gap - 0.5 * m_run, np.where(quad, gap * gap / (2.0 * m_run), 0.0))
-        slope = np.where(lin, -1.0, np.where(quad, -gap / m_run, 0.0))
         np.add.at(loss[a_i], run, c * value)
+        if a_i >= full_steps:
+            continue
+        slope = np.where(lin, -1.0, np.where(quad, -gap / m_run, 0.0))
         touched = slope != 0
         if touched.any():
             np.add.at(grad[a_i], run[touched], (c * slope[touched] * sign[touched])[:, None] * phi[touched])
