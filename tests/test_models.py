@@ -154,3 +154,16 @@ def test_batched_runs_match_single_runs(spark):
     assert np.allclose(batched[1].weights[[0, 1]], alone.weights, rtol=1e-12, atol=1e-15)
     assert batched[1].weights[2] == 0.0
     assert list(itertools.chain(*[f.keys.values() for f in batched])) == [0, 1]
+
+
+def test_distributed_and_single_task_descent_agree(spark, monkeypatch):
+    from vitalspark.operators import batched
+    rng = np.random.default_rng(8)
+    X = rng.normal(size=(300, 2))
+    y = (X[:, 0] + rng.normal(size=300) > 0).astype(int)
+    df = _frame(spark, X, y, ["a", "b"]).repartition(4)
+    single = logistic.fit(df, ["a", "b"], max_updates=30)[0]
+    monkeypatch.setattr(batched, "ROWS_PER_PARTITION", 50)
+    spread = logistic.fit(df, ["a", "b"], max_updates=30, rows_per_block=40)[0]
+    assert spread.iterations == single.iterations == 30
+    assert np.allclose(spread.weights, single.weights, rtol=1e-12, atol=1e-15)

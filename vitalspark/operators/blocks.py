@@ -60,6 +60,34 @@ def logistic_gradient(block, weights, active):
     return grad
 
 
+def descent_update(weights, grad, counts, mask, active, iterations, converged, step, decay, tol, max_updates):
+    """One gradient-descent update of every running model; returns the new state."""
+    update = step * (grad + decay * weights) / counts * mask
+    change = np.sqrt(np.sum(update * update, axis=1))
+    weights = np.where(active[:, None], weights - update, weights)
+    iterations = iterations + active
+    stopped = active & (change < tol)
+    converged = converged | stopped
+    active = active & ~stopped & (iterations < max_updates)
+    return weights, active, iterations, converged
+
+
+def descend_all(blocks, weights, counts, mask, step, decay, tol, max_updates):
+    """Run every update over blocks held by one task (same arithmetic as the distributed loop)."""
+    n_runs = weights.shape[0]
+    active = np.ones(n_runs, dtype=bool)
+    iterations = np.zeros(n_runs, dtype=int)
+    converged = np.zeros(n_runs, dtype=bool)
+    while active.any():
+        grad = None
+        for block in blocks:
+            part = logistic_gradient(block, weights, active)
+            grad = part if grad is None else add(grad, part)
+        weights, active, iterations, converged = descent_update(
+            weights, grad, counts, mask, active, iterations, converged, step, decay, tol, max_updates)
+    return weights, iterations, converged
+
+
 def hinge_pass(block, theta, delta, mu, steps, active, c, full_steps):
     """Smoothed-hinge sums at ``theta + a * delta`` for every step ``a``.
 
