@@ -73,9 +73,16 @@ def descent_update(weights, grad, counts, mask, active, iterations, converged, s
 
 
 def descend_all(blocks, weights, counts, mask, step, decay, tol, max_updates):
-    """Run every update over blocks held by one task (same arithmetic as the distributed loop)."""
+    """Run every update of the runs whose rows this task holds.
+
+    Uses the same arithmetic as the distributed loop. Returns the mask of runs
+    present here and their weights, update counts and convergence flags.
+    """
     n_runs = weights.shape[0]
-    active = np.ones(n_runs, dtype=bool)
+    active = np.zeros(n_runs, dtype=bool)
+    for block in blocks:
+        active[np.unique(block[0])] = True
+    present = active.copy()
     iterations = np.zeros(n_runs, dtype=int)
     converged = np.zeros(n_runs, dtype=bool)
     while active.any():
@@ -85,7 +92,7 @@ def descend_all(blocks, weights, counts, mask, step, decay, tol, max_updates):
             grad = part if grad is None else add(grad, part)
         weights, active, iterations, converged = descent_update(
             weights, grad, counts, mask, active, iterations, converged, step, decay, tol, max_updates)
-    return weights, iterations, converged
+    return present, weights, iterations, converged
 
 
 def hinge_pass(block, theta, delta, mu, steps, active, c, full_steps):
