@@ -167,3 +167,16 @@ def test_distributed_and_single_task_descent_agree(spark, monkeypatch):
     spread = logistic.fit(df, ["a", "b"], max_updates=30, rows_per_block=40)[0]
     assert spread.iterations == single.iterations == 30
     assert np.allclose(spread.weights, single.weights, rtol=1e-12, atol=1e-15)
+
+
+def test_svm_paths_agree(spark, monkeypatch):
+    from vitalspark.operators import batched
+    rng = np.random.default_rng(12)
+    X = rng.normal(size=(200, 2))
+    y = (X[:, 0] + rng.normal(scale=0.8, size=200) > 0).astype(int)
+    df = _frame(spark, X, y, ["a", "b"]).repartition(3)
+    whole = svm.fit_runs(df, ["a", "b"])[0]
+    monkeypatch.setattr(batched, "ROWS_PER_PARTITION", 60)
+    spread = svm.fit_runs(df, ["a", "b"], rows_per_block=50)[0]
+    assert whole.converged and spread.converged
+    assert np.allclose(whole.weights, spread.weights, rtol=1e-7, atol=1e-9)

@@ -56,7 +56,10 @@ def logistic_gradient(block, weights, active):
         return grad
     run, y, phi = run[keep], y[keep], phi[keep]
     z = np.einsum("ij,ij->i", phi, weights[run])
-    np.add.at(grad, run, (_stable_sigmoid(z) - y)[:, None] * phi)
+    resid = _stable_sigmoid(z) - y
+    n_runs = weights.shape[0]
+    for j in range(phi.shape[1]):
+        grad[:, j] = np.bincount(run, weights=resid * phi[:, j], minlength=n_runs)
     return grad
 
 
@@ -95,6 +98,66 @@ def descend_all(blocks, weights, counts, mask, step, decay, tol, max_updates):
     return present, weights, iterations, converged
 
 
+def newton_update(r, theta, delta, mu, active, converged, objective, mask, penal,
+                  loss, grad, hess, steps, full_steps, mu_end):
+    """Line search and next Newton direction for run ``r`` after a hinge pass (in place)."""
+    width = theta.shape[1]
+    points = theta[r] + steps[:, None] * delta[r]
+    values = 0.5 * np.sum(penal[r] * points ** 2, axis=1) + loss[:, r]
+    slope = float((grad[0, r] + penal[r] * theta[r]) @ delta[r])
+    ok = [i for i in range(1, len(steps)) if values[i] <= values[0] + 1e-4 * steps[i] * slope]
+    pick = ok[0] if ok else 0
+    theta[r] = points[pick]
+    objective[r] = values[pick]
+    if pick >= full_steps:
+        # A short step: curvature is evaluated there on the next pass.
+        delta[r] = 0.0
+        return
+    g = (grad[pick, r] + penal[r] * theta[r]) * mask[r]
+    h = hess[pick, r] + np.diag(penal[r])
+    live = mask[r] > 0
+    h_live = h[np.ix_(live, live)] + 1e-12 * np.eye(int(live.sum()))
+    step = np.zeros(width)
+    step[live] = -np.linalg.lstsq(h_live, g[live], rcond=None)[0]
+    # A flat direction (no row near the margin) must not send the step to infinity.
+    limit = 10.0 * (1.0 + float(np.linalg.norm(theta[r])))
+    size = float(np.linalg.norm(step))
+    if size > limit:
+        step *= limit / size
+    decrement = float(-g @ step)
+    if decrement <= 1e-13 * max(1.0, abs(objective[r])) or (not ok and delta[r].any()):
+        delta[r] = 0.0
+        if mu[r] <= mu_end:
+            active[r] = False
+            converged[r] = True
+        else:
+            mu[r] = max(mu[r] * 0.1, mu_end)
+        return
+    delta[r] = step
+
+
+def newton_all(blocks, theta, delta, mu, mask, penal, steps, full_steps, mu_end, c, max_passes):
+    """Every Newton pass of the runs whose rows this task holds; returns their final state."""
+    n_runs = theta.shape[0]
+    active = np.zeros(n_runs, dtype=bool)
+    for block in blocks:
+        active[np.unique(block[0])] = True
+    present = active.copy()
+    converged = np.zeros(n_runs, dtype=bool)
+    objective = np.zeros(n_runs)
+    for _ in range(max_passes):
+        if not active.any():
+            break
+        loss = grad = hess = None
+        for block in blocks:
+            part = hinge_pass(block, theta, delta, mu, steps, active, c, full_steps)
+            loss, grad, hess = part if loss is None else add((loss, grad, hess), part)
+        for r in np.flatnonzero(active):
+            newton_update(r, theta, delta, mu, active, converged, objective, mask, penal,
+                          loss, grad, hess, steps, full_steps, mu_end)
+    return present, theta, objective, converged
+
+
 def hinge_pass(block, theta, delta, mu, steps, active, c, full_steps):
     """Smoothed-hinge sums at ``theta + a * delta`` for every step ``a``.
 
@@ -120,13 +183,13 @@ def hinge_pass(block, theta, delta, mu, steps, active, c, full_steps):
         lin = gap >= m_run
         quad = (gap > 0) & ~lin
         value = np.where(lin, gap - 0.5 * m_run, np.where(quad, gap * gap / (2.0 * m_run), 0.0))
-        np.add.at(loss[a_i], run, c * value)
+        loss[a_i] = np.bincount(run, weights=c * value, minlength=n_runs)
         if a_i >= full_steps:
             continue
         slope = np.where(lin, -1.0, np.where(quad, -gap / m_run, 0.0))
-        touched = slope != 0
-        if touched.any():
-            np.add.at(grad[a_i], run[touched], (c * slope[touched] * sign[touched])[:, None] * phi[touched])
+        scale = c * slope * sign
+        for j in range(width):
+            grad[a_i, :, j] = np.bincount(run, weights=scale * phi[:, j], minlength=n_runs)
         if quad.any():
             q = phi[quad]
             curv = c / m_run[quad]
