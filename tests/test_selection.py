@@ -82,3 +82,17 @@ def test_folds_partition_and_balance(spark):
     splits = split_rows(spark.createDataFrame(folds)).collect()
     tests = [s for s in splits if s["role"] == "test"]
     assert len(splits) == 5 * len(folds) and len(tests) == len(folds)
+
+
+def test_sliced_and_window_mutual_information_agree(spark, monkeypatch):
+    from vitalspark.operators import mutual_info
+    rng = np.random.default_rng(21)
+    rows = [(int(k), int(t), float(a), float(b)) for k, t, a, b in
+            zip(rng.choice(10**8, 90, replace=False), rng.integers(0, 2, 90),
+                np.round(rng.normal(size=90), 1), rng.integers(0, 4, 90))]
+    df = spark.createDataFrame(rows, "No long, Target int, a double, b double")
+    window = {r["feature"]: r["score"] for r in mutual_information(df, ["a", "b"]).collect()}
+    monkeypatch.setattr(mutual_info, "WINDOW_ROWS_BOUND", 0)
+    sliced = {r["feature"]: r["score"] for r in mutual_information(df, ["a", "b"]).collect()}
+    assert window.keys() == sliced.keys()
+    assert all(math.isclose(window[f], sliced[f], abs_tol=1e-12) for f in window)

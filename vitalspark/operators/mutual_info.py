@@ -9,9 +9,16 @@ neighbour search becomes sorting:
    z-score, plus a jitter ``h`` from the first 7 hex digits of
    ``md5('seed:feature:key')`` that breaks ties reproducibly.
 2. Within a class, a row's radius ``d`` is the k-th smallest gap to its three
-   preceding and three following rows (k = min(3, class size - 1)).
+   preceding and three following rows (k = min(3, class size - 1)), found by
+   numbering each class in value order and joining on rank +- 1..3.
 3. ``m``, the rows of any class strictly within ``d``, comes from one running
    count over the rows merged with two probes per row at ``x - d`` and ``x + d``.
+
+While a (run, feature) column with its probes stays under a fixed row bound,
+the neighbours and running count come from windows over that column. Beyond
+the bound, both are computed over range-partitioned slices with per-slice
+offsets (neighbours by joining on rank +- 1..3), so no task sorts a whole
+class or feature.
 4. score = max(0, psi(N) + mean psi(k) - mean psi(n_class) - mean psi(m)).
 
 Every run (split) and feature is scored in the same few shuffles.
@@ -25,10 +32,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.columns import digamma, md5_hex, md5_prefix_int
+from vitalspark.operators.ranking import global_running_sum
 
 NEIGHBOURS = 3
 _SCALE = 1_000_000
 _JITTER_BITS = 28
+# Largest (run, feature) column, probes included, sorted inside one window
+# partition; larger inputs are numbered over range slices instead.
+WINDOW_ROWS_BOUND = 2_000_000
 
 
 def long_features(rows: DataFrame, features: Sequence[str], key: str, label: str,
@@ -41,6 +52,29 @@ def long_features(rows: DataFrame, features: Sequence[str], key: str, label: str
     return rows.select(*by, key, label, cells.alias("c")).select(*by, key, label, "c.*")
 
 
+def _radius_by_window(coded: DataFrame, by: list[str], key: str, label: str) -> DataFrame:
+    """Radius d from the 3 preceding and following rows of the class (window over the class)."""
+    same_class = Window.partitionBy(*by, "feature", label).orderBy("v", key)
+    gaps = ([F.col("v") - F.lag("v", i).over(same_class) for i in range(1, NEIGHBOURS + 1)]
+            + [F.lead("v", i).over(same_class) - F.col("v") for i in range(1, NEIGHBOURS + 1)])
+    radius = F.element_at(F.array_sort(F.filter(F.array(*gaps), lambda g: g.isNotNull())), F.col("k"))
+    return coded.withColumn("d", radius)
+
+
+def _radius_by_slices(coded: DataFrame, by: list[str], key: str, label: str) -> DataFrame:
+    """Radius d without a whole-class window: rank over range slices, then join on rank +- 1..3."""
+    base = [*by, "feature", key]
+    ranked = global_running_sum(coded, [*by, "feature", label], [F.col("v").asc(), F.col(key).asc()],
+                                F.lit(1), "_rank")
+    offsets = F.array(*[F.lit(o) for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o])
+    wanted = (ranked.select(*base, label, "v", "_rank", F.explode(offsets).alias("_off"))
+              .select(*base, label, "v", (F.col("_rank") + F.col("_off")).alias("_nrank")))
+    others = ranked.select(*by, "feature", label, F.col("_rank").alias("_nrank"), F.col("v").alias("_nv"))
+    gaps = (wanted.join(others, [*by, "feature", label, "_nrank"])
+            .groupBy(*base).agg(F.array_sort(F.collect_list(F.abs(F.col("_nv") - F.col("v")))).alias("_gaps")))
+    return ranked.drop("_rank").join(gaps, base).withColumn("d", F.element_at(F.col("_gaps"), F.col("k"))).drop("_gaps")
+
+
 def mutual_information(rows: DataFrame, features: Sequence[str], key: str = "No", label: str = "Target",
                        by: Sequence[str] = (), seed: int = 0) -> DataFrame:
     """Score every feature of every run: ``(by..., feature, position, score)``."""
@@ -59,20 +93,26 @@ def mutual_information(rows: DataFrame, features: Sequence[str], key: str = "No"
     coded = varying.withColumn(
         "v", F.round(z * F.lit(_SCALE)).cast("bigint") * F.lit(1 << _JITTER_BITS) + jitter)
 
-    same_class = Window.partitionBy(*by, "feature", label).orderBy("v")
-    gaps = ([F.col("v") - F.lag("v", i).over(same_class) for i in range(1, NEIGHBOURS + 1)]
-            + [F.lead("v", i).over(same_class) - F.col("v") for i in range(1, NEIGHBOURS + 1)])
-    radius = F.element_at(F.array_sort(F.filter(F.array(*gaps), lambda g: g.isNotNull())), F.col("k"))
-    with_d = coded.withColumn("d", radius)
-
     base = [*by, "feature", key]
+    # Window partitions hold one (run, feature) column: use them while that is
+    # provably small, and range slices beyond.
+    largest = max((r["n"] for r in class_sizes.groupBy(*by).agg(F.sum("n_c").alias("n")).collect()), default=0)
+    if 3 * largest <= WINDOW_ROWS_BOUND:
+        with_d = _radius_by_window(coded, by, key, label)
+    else:
+        with_d = _radius_by_slices(coded, by, key, label)
     points = with_d.select(*base, F.col("v").alias("pos"), F.lit(1).alias("ord"), F.lit(1).alias("w"))
     upper = with_d.select(*base, (F.col("v") + F.col("d")).alias("pos"), F.lit(0).alias("ord"), F.lit(0).alias("w"))
     lower = with_d.select(*base, (F.col("v") - F.col("d")).alias("pos"), F.lit(2).alias("ord"), F.lit(0).alias("w"))
     merged = points.unionByName(upper).unionByName(lower)
-    running = Window.partitionBy(*by, "feature").orderBy("pos", "ord").rowsBetween(Window.unboundedPreceding, 0)
-    counted = merged.withColumn("below", F.sum("w").over(running)).where(F.col("ord") != 1)
-    within = (counted.groupBy(*base)
+    order = [F.col("pos").asc(), F.col("ord").asc(), F.col(key).asc()]
+    if 3 * largest <= WINDOW_ROWS_BOUND:
+        running = Window.partitionBy(*by, "feature").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        counted = merged.withColumn("below", F.sum("w").over(running))
+    else:
+        # Rows at or below each probe: a running count over range slices of the merged order.
+        counted = global_running_sum(merged, [*by, "feature"], order, F.col("w"), "below")
+    within = (counted.where(F.col("ord") != 1).groupBy(*base)
               .agg((F.sum(F.when(F.col("ord") == 0, F.col("below")))
                     - F.sum(F.when(F.col("ord") == 2, F.col("below")))).alias("m")))
     per_row = with_d.select(*base, "n_c", "k", "n_all").join(within, base)

@@ -15,33 +15,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_row_number(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                      out_col: str, slices: int | None = None) -> DataFrame:
-    """Add ``out_col``: the 1-based position of each row within its group.
+def global_running_sum(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
+                       weight: Column, out_col: str, slices: int | None = None) -> DataFrame:
+    """Add ``out_col``: the running sum of ``weight`` within each group, in ``order``.
 
-    ``order`` must be a total order within each group. The range partitioning is
-    checkpointed so the slice of every row is fixed before numbering, even if
-    parts of the plan are recomputed after a lost executor.
+    Rows are range partitioned on (group, order) into slices; each slice sums
+    locally and adds the total of the slices before it. The range partitioning
+    is checkpointed so the slice of every row is fixed before summing, even if
+    parts of the plan are recomputed after a lost executor. Ties in ``order``
+    are summed in an arbitrary but fixed order.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(group_cols)
     sort_keys = [F.col(c).asc() for c in group_cols] + list(order)
-    sliced = (df.repartitionByRange(n, *sort_keys)
+    sliced = (df.withColumn("_w", weight)
+              .repartitionByRange(n, *sort_keys)
               .withColumn("_slice", F.spark_partition_id())
               .checkpoint(eager=True))
-    in_slice = Window.partitionBy(*group_cols, "_slice").orderBy(*order)
-    numbered = sliced.withColumn("_local", F.row_number().over(in_slice))
-    sizes = sliced.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_size"))
+    in_slice = (Window.partitionBy(*group_cols, "_slice").orderBy(*order)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = sliced.withColumn("_local", F.sum("_w").over(in_slice))
+    sizes = sliced.groupBy(*group_cols, "_slice").agg(F.sum("_w").alias("_size"))
     base = Window.partitionBy(*group_cols) if group_cols else Window
     before = base.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group_cols, "_slice",
                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     # The offsets table has one row per (group, slice): its size is bounded by
     # the slice count times the number of groups, never by the row count.
-    return (numbered.join(F.broadcast(offsets), [*group_cols, "_slice"])
+    return (summed.join(F.broadcast(offsets), [*group_cols, "_slice"])
             .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_slice", "_local", "_offset"))
+            .drop("_slice", "_local", "_offset", "_w"))
+
+
+def global_row_number(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
+                      out_col: str, slices: int | None = None) -> DataFrame:
+    """Add ``out_col``: the 1-based position of each row within its group.
+
+    ``order`` must be a total order within each group.
+    """
+    return global_running_sum(df, group_cols, order, F.lit(1), out_col, slices)
 
 
 def dense_codes(values: DataFrame, value_col: str, out_col: str, first_code: Column | int = 0,

@@ -166,5 +166,9 @@ def majority_vote_roster(spark: SparkSession, folder: str) -> DataFrame:
     with_svm = svm.predict(nb, weights, FEATURES, output="svm")
     nodes = stage(tree.fit(training, FEATURES), "vote_tree_nodes")
     voted = tree.predict(with_svm, nodes, FEATURES, output="tree")
+    complete = F.lit(True)
+    for f in FEATURES:
+        complete = complete & F.col(f).isNotNull()
+    labels = {m: F.when(complete, F.col(m)).cast("int").alias(m) for m in ("nb", "svm", "tree")}
     votes = F.col("nb") + F.col("svm") + F.col("tree")
-    return voted.select("No", "nb", "svm", "tree", (votes >= 2).cast("int").alias("vote"))
+    return voted.select("No", *labels.values(), F.when(complete, (votes >= 2).cast("int")).alias("vote"))
