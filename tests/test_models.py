@@ -180,3 +180,14 @@ def test_svm_paths_agree(spark, monkeypatch):
     spread = svm.fit_runs(df, ["a", "b"], rows_per_block=50)[0]
     assert whole.converged and spread.converged
     assert np.allclose(whole.weights, spread.weights, rtol=1e-7, atol=1e-9)
+
+
+def test_tree_sliced_counts_agree(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    X = rng.integers(0, 9, size=(90, 2)).astype(float)
+    y = ((X[:, 0] + rng.integers(0, 4, size=90)) > 6).astype(int)
+    df = _frame(spark, X, y, ["a", "b"])
+    window = sorted(map(tuple, tree.fit(df, ["a", "b"]).collect()))
+    monkeypatch.setattr(tree, "WINDOW_ROWS_BOUND", 0)
+    sliced = sorted(map(tuple, tree.fit(df, ["a", "b"]).collect()))
+    assert window == sliced
