@@ -1,4 +1,4 @@
-"""Mutual information against a brute-force reference, and top-k selection."""
+"""Mutual information against a brute-force all-pairs computation, and top-k selection."""
 
 from __future__ import annotations
 

@@ -6,8 +6,8 @@ every split's mutual information is scored in the same shuffles, every
 grown for all runs together, and the iterative solvers advance every model in
 each pass over the cached training rows.
 
-The feature table is scaled once before splitting, as the classic workflow
-does, so held-out rows contribute to the scaler.
+The feature table is scaled once, before splitting, so held-out rows also
+contribute to the scaler, exactly as the scaled features are defined.
 """
 
 from __future__ import annotations
