@@ -111,10 +111,10 @@ def predict(rows: DataFrame, model: DataFrame, features: Sequence[str], by: Sequ
     missing = F.lit(False)
     for f in features:
         missing = missing | (F.col(f"s_{f}") & F.col(f).isNull())
-    pred = (F.when(missing, F.lit(None))
-            .when(s0.isNull(), F.lit(1))
-            .when(s1.isNull(), F.lit(0))
-            .when(s1 > s0, F.lit(1)).otherwise(F.lit(0))).cast("int")
+    # A class absent from training has a null score and never wins; ties go to 0.
+    lowest = F.lit(float("-inf"))
+    wins = F.coalesce(s1, lowest) > F.coalesce(s0, lowest)
+    pred = F.when(missing, F.lit(None)).otherwise(wins.cast("int")).cast("int")
     return joined.select(*rows.columns, *keep, pred.alias(output))
 
 
