@@ -330,3 +330,17 @@ def cv_compare_models(spark: SparkSession, folder: str) -> DataFrame:
                                               "tree", "decision_tree", "vote", "majority_vote")])
     return (_split_metrics(long, ["model", *RUN])
             .withColumn("model", F.element_at(names, F.col("model"))))
+
+
+def cv_logistic_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cross-validated accuracy, F1 and update count of logistic regression by k.
+
+    The logistic counterpart of :func:`cv_score_summary`: unweighted means of
+    the per-split values of :func:`cv_logistic`, with how many of the 50 fits
+    stopped by the norm test.
+    """
+    per_split = cv_logistic(spark, folder)
+    return per_split.groupBy("k").agg(
+        F.count(F.lit(1)).alias("n_splits"), F.avg("accuracy").alias("mean_accuracy"),
+        F.avg("f1").alias("mean_f1"), F.avg("iterations").alias("mean_iterations"),
+        F.count_if("converged").alias("n_converged"))
