@@ -2,16 +2,18 @@
 
 Each micro-batch writes its changed rows to its own ``batch=<id>`` folder,
 replacing that folder if the batch is run again after a failure, so a retried
-batch never counts twice. The current table is the latest version of every key.
-``compact`` folds the log into one snapshot when it grows long.
+batch never counts twice. The current table is the latest version of every key,
+picked by one shuffle on the key when the table is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH = "batch"
 
@@ -27,9 +29,17 @@ class KeyedLog:
         """Record new versions of some keys; rerunning the same batch id replaces its folder."""
         rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current table: for every key, the row of the latest batch that wrote it."""
-        log = spark.read.parquet(self.path)
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """Current table: for every key, the row of the latest batch that wrote it.
+
+        With ``schema``, a log that no batch has written yet reads as an empty table.
+        """
+        try:
+            log = spark.read.parquet(self.path)
+        except AnalysisException:
+            if schema is None:
+                raise
+            return spark.createDataFrame([], schema)
         latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
         return (log.withColumn("_rank", F.row_number().over(latest))
                 .where("_rank = 1").drop("_rank", BATCH))
