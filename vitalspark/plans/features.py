@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.columns import FEATURES, VITALS
-from vitalspark.operators.encoding import ORIGIN_SCORE, ORIGIN_TRAIN, category_codes, encode_attributes, tagged_union, split_tagged
+from vitalspark.operators.encoding import ORIGIN_TRAIN, category_codes, encode_attributes, split_tagged, tagged_union
 from vitalspark.operators.vitals import Scaler, patient_means
-from vitalspark.sources.tables import clean_vitals, distinct_info
+from vitalspark.sources.tables import distinct_info
 
 TRAINING_COLUMNS = ("No", "Target") + FEATURES
 SCORING_COLUMNS = ("No",) + FEATURES
@@ -131,12 +131,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-__all__ = [
-    "ORIGIN_SCORE", "ORIGIN_TRAIN", "TRAINING_COLUMNS", "SCORING_COLUMNS", "clean_vitals",
-    "roster_scoring_rows", "roster_info_union", "joint_category_codes", "fit_cohort_vitals",
-    "standardized_vital_means", "scoring_vital_means_scaled", "encode_cohort",
-    "prepare_training_features", "prepare_scoring", "encode_scoring_attributes",
-    "complete_rows", "write_table",
-]

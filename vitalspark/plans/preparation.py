@@ -9,9 +9,7 @@ checkpoint folder and return the stored copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vitalspark.functions.columns import VITALS
 from vitalspark.operators.encoding import category_codes as build_codes
 from vitalspark.operators.vitals import patient_means, vital_moments as moments_of
 from vitalspark.plans import features as fx

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.columns import FEATURES, VITALS, sigmoid
 from vitalspark.operators import logistic, naive_bayes, svm, tree
-from vitalspark.operators.folds import ROLE_TEST, ROLE_TRAIN, split_rows, stratified_folds
+from vitalspark.operators.folds import ROLE_TRAIN, split_rows, stratified_folds
 from vitalspark.operators.metrics import binary_metrics
 from vitalspark.operators.mutual_info import mutual_information
 from vitalspark.operators.selection import select_k_best
