@@ -25,6 +25,19 @@ from vitalspark.streaming.keyed_log import KeyedLog
 LATE_AFTER_SECONDS = 24 * 3600
 HOUR_SECONDS = 3600
 
+# Stored layouts of the stream tables, so a table no batch has written yet reads as empty.
+SUMS_SCHEMA = ", ".join(["No bigint", "n_readings bigint"] + [f"n_{v} bigint, sum_{v} double" for v in VITALS])
+UPSERT_SCHEMA = ", ".join(["No bigint", "taken_at timestamp"] + [f"{v} double" for v in VITALS]
+                          + ["received_at timestamp", "n_versions bigint"])
+HOURLY_SCHEMA = "hour timestamp, No bigint, n_readings bigint, n_T bigint, sum_T double, n_P bigint, sum_P double"
+LATE_SCHEMA = "No bigint, taken_at timestamp, received_at timestamp, delay_minutes bigint"
+LABELS_SCHEMA = "No bigint, Target int"
+INTAKE_SCHEMA = ", ".join(["workbook string", "row_num int", "No bigint"] + [f"{v} double" for v in VITALS])
+
+
+def _schema(spark: SparkSession, ddl: str):
+    return spark.createDataFrame([], ddl).schema
+
 
 def _cumulative_sums(readings: DataFrame, keys: list[str]) -> DataFrame:
     """Streaming state: reading count and per-measurement value count and sum per key."""
@@ -56,7 +69,7 @@ def start_patient_means(readings: DataFrame, table: str, checkpoint: str) -> Str
 
 
 def read_patient_means(spark: SparkSession, table: str) -> DataFrame:
-    return _means(KeyedLog(table, ["No"]).read(spark), ["No"])
+    return _means(KeyedLog(table, ["No"]).read(spark, _schema(spark, SUMS_SCHEMA)), ["No"])
 
 
 # -- latest version per (patient, chart time) ------------------------------------------
@@ -80,7 +93,7 @@ def start_vitals_upsert(readings: DataFrame, table: str, checkpoint: str, quaran
 
 
 def read_vitals_upsert(spark: SparkSession, table: str) -> DataFrame:
-    return KeyedLog(table, ["No", "taken_at"]).read(spark)
+    return KeyedLog(table, ["No", "taken_at"]).read(spark, _schema(spark, UPSERT_SCHEMA))
 
 
 # -- hourly ward summary -------------------------------------------------------------------
@@ -108,7 +121,7 @@ def start_hourly(readings: DataFrame, table: str, checkpoint: str) -> StreamingQ
 
 
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
-    per_patient = KeyedLog(table, ["hour", "No"]).read(spark)
+    per_patient = KeyedLog(table, ["hour", "No"]).read(spark, _schema(spark, HOURLY_SCHEMA))
     return (per_patient.groupBy("hour")
             .agg(F.sum("n_readings").alias("n_readings"), F.count(F.lit(1)).alias("n_patients"),
                  (F.sum("sum_T") / F.sum("n_T")).alias("mean_T"), (F.sum("sum_P") / F.sum("n_P")).alias("mean_P")))
@@ -126,6 +139,11 @@ def start_late_readings(readings: DataFrame, table: str, checkpoint: str) -> Str
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def read_late_readings(spark: SparkSession, table: str) -> DataFrame:
+    """The late-reading quarantine written by :func:`start_late_readings`."""
+    return spark.read.schema(LATE_SCHEMA).parquet(table)
+
+
 # -- roster rescoring ---------------------------------------------------------------------------
 
 def start_roster_scoring(readings: DataFrame, roster_features: DataFrame, model: DataFrame,
@@ -150,7 +168,7 @@ def start_roster_scoring(readings: DataFrame, roster_features: DataFrame, model:
 
 
 def read_roster_scores(spark: SparkSession, table: str) -> DataFrame:
-    return KeyedLog(table, ["No"]).read(spark)
+    return KeyedLog(table, ["No"]).read(spark, _schema(spark, LABELS_SCHEMA))
 
 
 # -- workbook intake ---------------------------------------------------------------------------
@@ -173,4 +191,4 @@ def start_workbook_intake(sheet_rows: DataFrame, table: str, quarantine: str, ch
 
 
 def read_workbook_intake(spark: SparkSession, table: str) -> DataFrame:
-    return KeyedLog(table, ["workbook", "row_num"]).read(spark)
+    return KeyedLog(table, ["workbook", "row_num"]).read(spark, _schema(spark, INTAKE_SCHEMA))
