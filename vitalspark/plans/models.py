@@ -172,3 +172,22 @@ def majority_vote_roster(spark: SparkSession, folder: str) -> DataFrame:
     labels = {m: F.when(complete, F.col(m)).cast("int").alias(m) for m in ("nb", "svm", "tree")}
     votes = F.col("nb") + F.col("svm") + F.col("tree")
     return voted.select("No", *labels.values(), F.when(complete, (votes >= 2).cast("int")).alias("vote"))
+
+
+def svm_objective_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of the fitted linear SVM: objective, hinge sum and margin counts, in one aggregation.
+
+    ``n_violating`` counts rows inside the margin or misclassified (y f < 1),
+    ``n_on_margin`` rows with |y f - 1| < 1e-6, the support rows of the solution.
+    """
+    rows = complete_training_features(spark, folder)
+    weights = svm.fit(rows, FEATURES)
+    y = F.when(F.col("Target") == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
+    margin = y * svm.decision(weights, FEATURES)
+    penalty = 0.5 * sum(weights[f] ** 2 for f in FEATURES)
+    report = rows.agg(F.count(F.lit(1)).alias("n"),
+                      F.sum(F.greatest(F.lit(0.0), F.lit(1.0) - margin)).alias("hinge_sum"),
+                      F.count_if(margin < 1 - 1e-6).alias("n_violating"),
+                      F.count_if(F.abs(margin - 1) < 1e-6).alias("n_on_margin"))
+    return report.select("n", F.lit(penalty).alias("half_norm_sq"), "hinge_sum",
+                         (F.lit(penalty) + F.col("hinge_sum")).alias("objective"), "n_violating", "n_on_margin")
