@@ -7,6 +7,7 @@ place them under the cluster's shared checkpoint folder, named by the
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,10 +39,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint setting."""
+    """The shared folder named by the session's checkpoint setting.
+
+    A local session without that setting gets a temporary folder of its own.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vitalspark-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that persist tables need a "
