@@ -16,89 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalspark.llm.suffixes import covered, repeat_lengths
+
 SYMBOLS = "#*$%&|<>"
 #: Words whose suffixes are sorted together.
 BLOCK_WORDS = 1 << 18
 
 
-def repeat_lengths(words: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """For each word, how many words from it on also start elsewhere in its text.
-
-    ``words`` and ``text`` are the word's number and its text's; texts lie one after the other. Suffixes are
-    sorted by prefix doubling: in each pass those that still tie are sorted
-    by the rank of what follows them. Ties never cross texts. Neighbours' common prefixes then
-    come from one scan per text order, as each is at most one word shorter than that before.
-    """
-    n = len(words)
-    rank = np.unique(text.astype(np.int64) * (int(words.max(initial=0)) + 1) + words, return_inverse=True)[1].astype(np.int64)
-    order = np.argsort(rank, kind="stable")
-    first = np.flatnonzero(np.diff(rank[order], prepend=-1))
-    rank[order] = np.repeat(first, np.diff([*first, n]))  # a rank is the place of the first that ties
-    step = 1
-    tied = np.flatnonzero(np.bincount(rank, minlength=n)[rank] > 1)
-    last = np.r_[text[1:] != text[:-1], True] if n else np.empty(0, bool)
-    end = np.repeat(np.flatnonzero(last), np.diff(np.r_[-1, np.flatnonzero(last)])) if n else np.empty(0, np.int64)
-    while len(tied):
-        after = np.where(tied + step <= end[tied], rank[np.minimum(tied + step, n - 1)], -1)
-        by = np.lexsort((after, rank[tied]))
-        tied, after = tied[by], after[by]
-        old = rank[tied]
-        group = np.r_[True, old[1:] != old[:-1]]
-        new = group | np.r_[True, after[1:] != after[:-1]]
-        at = np.arange(len(tied))
-        start_of_group = np.maximum.accumulate(np.where(group, at, 0))
-        start = np.maximum.accumulate(np.where(new, at, 0))
-        rank[tied] = old + start - start_of_group
-        sizes = np.diff([*np.flatnonzero(new), len(tied)])
-        tied = np.sort(tied[np.repeat(sizes > 1, sizes)])
-        step *= 2
-    order = np.empty(n, np.int64)
-    order[rank] = np.arange(n)
-    return _common(words, text, order, rank)
-
-
-def _common(words: np.ndarray, text: np.ndarray, order: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """The longer of each suffix's common prefixes with its two neighbours in the suffix array."""
-    n = len(words)
-    if not n:
-        return np.empty(0, np.int64)
-    before = np.full(n, -1, np.int64)
-    before[order[1:]] = order[:-1]
-    lcp = np.zeros(n, np.int64)
-    # Whole prefixes are compared at once where they do not follow from the suffix before.
-    reducible = np.zeros(n, bool)
-    i = np.arange(1, n)
-    reducible[1:] = (before[1:] > 0) & (before[:-1] >= 0) & (text[1:] == text[:-1])
-    reducible[1:] &= (words[i - 1] == words[np.maximum(before[1:], 1) - 1]) & (text[np.maximum(before[1:], 1) - 1] == text[i])
-    open_ = np.flatnonzero(~reducible & (before >= 0))
-    for _ in range(64):
-        a, b = open_ + lcp[open_], before[open_] + lcp[open_]
-        same = (np.maximum(a, b) < n) & (text[np.minimum(a, n - 1)] == text[open_]) & (text[np.minimum(b, n - 1)] == text[open_])
-        same &= words[np.minimum(a, n - 1)] == words[np.minimum(b, n - 1)]
-        open_ = open_[same]
-        lcp[open_] += 1
-    ends = np.searchsorted(text, text[open_], side="right")
-    for i, end in zip(open_, ends, strict=True):  # few repeats are this long, and they are compared in one go
-        a, b = words[i + lcp[i]:end], words[before[i] + lcp[i]:end]
-        m = min(len(a), len(b))
-        differs = a[:m] != b[:m]
-        lcp[i] += int(differs.argmax()) if differs.any() else m
-    head = np.maximum.accumulate(np.where(~reducible, np.arange(n), 0))
-    lcp = lcp[head] - (np.arange(n) - head)
-    longest = lcp.copy()
-    np.maximum.at(longest, before[before >= 0], lcp[before >= 0])
-    return longest
-
-
-def covered(lengths: np.ndarray, least: int) -> np.ndarray:
-    """Which words lie in a repeated substring of at least ``least`` words."""
-    at = np.flatnonzero(lengths >= least)
-    marks = np.zeros(len(lengths) + 1, np.int64)
-    np.add.at(marks, at, 1)
-    np.add.at(marks, at + lengths[at], -1)
-    return np.cumsum(marks[:-1]) > 0
-
-
 @dataclass(frozen=True)
 class RepetitionRule:
     """Repeats of ``least_words`` or more may cover ``most_covered`` of a text's words, and be ``longest_repeat`` words long."""
