@@ -34,11 +34,14 @@ from vitalspark.llm.suffixes import covered, longest_matches, sort_suffixes
 
 #: Bytes of text that are hashed at once; a longer text is hashed by itself.
 CHUNK = 1 << 21
-PART_SEGMENTS = 1 << 20
+PART_SEGMENTS = 1 << 18
+#: Bytes of pieces that are indexed together.
+INDEX_BYTES = 1 << 20
 _UNIQUE, _WHOLE, _SEND = 0, 1, 2
 _SEGMENT = np.dtype([("anchor", "<u8"), ("hash", "<u8")])
 _PLACE = np.dtype([("segment", "<u4"), ("text", "<u4"), ("start", "<u8"), ("length", "<u4")])
 _SPAN = np.dtype([("start", "<u8"), ("stop", "<u8")])
+_WANTED = np.dtype([("start", "<u8"), ("stop", "<u8"), ("anchor", "<u8")])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -191,6 +194,7 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for row in batch.to_pylist():
             places, marks = np.frombuffer(row["places"], _PLACE), np.frombuffer(row["marks"], np.uint8)
+            anchors = np.frombuffer(row["segments"], _SEGMENT)["anchor"]
             mark = marks[places["segment"]]
             first = np.r_[True, places["segment"][1:] != places["segment"][:-1]]
             places, mark, first = places[mark > 0], mark[mark > 0], first[mark > 0]
@@ -200,52 +204,59 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for a, b in pairwise(cuts if len(places) else []):
                 spans = _spans(places["start"][a:b], places["length"][a:b])
                 send = (mark[a:b] & _SEND > 0) & first[a:b]
-                rows.append((row["keys"][places["text"][a]], _united(spans[mark[a:b] & _WHOLE > 0]).tobytes(), spans[send].tobytes()))
+                wanted = np.empty(np.count_nonzero(send), _WANTED)
+                wanted["start"], wanted["stop"] = spans["start"][send], spans["stop"][send]
+                wanted["anchor"] = anchors[places["segment"][a:b][send]]
+                rows.append((row["keys"][places["text"][a]], _united(spans[mark[a:b] & _WHOLE > 0]).tobytes(), wanted.tobytes()))
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))],
                                          names=["key", "spans", "send"])
 
 
-def _sent(least: int, parts: int):
+def _sent(parts: int):
     """Cut the wanted segments out of their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
                 raw = row["text"].encode()
-                for a, b in np.unique(np.frombuffer(b"".join(row["send"]), _SPAN)).tolist():
-                    piece = np.frombuffer(raw, np.uint8, b - a, a)
-                    anchor = int(segments(piece, np.array([b - a]), least)[0]["anchor"][0])
-                    rows.append(((anchor >> 32) * parts >> 32, row["key"], a, raw[a:b]))
+                for a, b, anchor in np.unique(np.frombuffer(b"".join(row["send"]), _WANTED)).tolist():
+                    rows.append(((anchor >> 32) * parts >> 32, anchor >> 1, row["key"], a, raw[a:b]))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], names=["part", "key", "start", "piece"])
+                (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["part", "anchor", "key", "start", "piece"])
     return run
 
 
 def _partial(least: int):
     """Spans of the pieces of one part that start a match of ``least`` bytes with another place."""
     def run(pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.drop_duplicates(["key", "start"])
-        sizes = np.array([len(p) for p in pieces.piece]) + 1
-        ends = np.cumsum(sizes)
-        raw = np.frombuffer(b"\0".join(pieces.piece) + b"\0", np.uint8)
-        symbols = raw.astype(np.int64)
-        symbols[ends - 1] = 256 + np.arange(len(ends))  # an end of its own, which no match crosses
-        stop = np.repeat(ends - 1, sizes)
-        at, first = np.arange(len(raw)), np.zeros(len(raw), np.int64)
-        for i in range(7):  # seven symbols of nine bits; an end sorts before any byte
-            next_ = np.minimum(at + i, stop)
-            first = first << 9 | np.where(next_ < stop, raw[next_].astype(np.int64) + 1, 0)
-        rank = sort_suffixes(first, stop, 7)
-        inside = covered(longest_matches(symbols, np.zeros(len(raw), np.int64), rank), least)
-        edge = np.diff(np.r_[False, inside, False].astype(np.int8))
-        start, stop = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        of = np.searchsorted(ends, start, side="right")
-        offset = pieces.start.to_numpy()[of] - (ends - sizes)[of]
-        return pd.DataFrame({"key": pieces.key.to_numpy()[of],
-                             "spans": [s.tobytes() for s in _spans(start + offset, stop - start)[:, None]]})
+        pieces = pieces.drop_duplicates(["key", "start"]).sort_values("anchor", kind="stable")
+        # Matches never join pieces with different anchors, so an index may end wherever the anchor changes.
+        before = np.cumsum(pieces.piece.map(len).to_numpy()) // INDEX_BYTES
+        index = pd.Series(before, pieces.index).groupby(pieces.anchor).transform("first")
+        return pd.concat([_matches(some, least) for _, some in pieces.groupby(index)])
     return run
 
 
+def _matches(pieces: pd.DataFrame, least: int) -> pd.DataFrame:
+    """Index some pieces together and list the spans that repeat among them."""
+    sizes = np.array([len(p) for p in pieces.piece]) + 1
+    ends = np.cumsum(sizes)
+    raw = np.frombuffer(b"\0".join(pieces.piece) + b"\0", np.uint8)
+    symbols = raw.astype(np.int64)
+    symbols[ends - 1] = 256 + np.arange(len(ends))  # an end of its own, which no match crosses
+    stop = np.repeat(ends - 1, sizes)
+    at, first = np.arange(len(raw)), np.zeros(len(raw), np.int64)
+    for i in range(7):  # seven symbols of nine bits; an end sorts before any byte
+        next_ = np.minimum(at + i, stop)
+        first = first << 9 | np.where(next_ < stop, raw[next_].astype(np.int64) + 1, 0)
+    inside = covered(longest_matches(symbols, np.zeros(len(raw), np.int64), sort_suffixes(first, stop, 7)), least)
+    edge = np.diff(np.r_[False, inside, False].astype(np.int8))
+    start, stop = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    of = np.searchsorted(ends, start, side="right")
+    offset = pieces.start.to_numpy()[of] - (ends - sizes)[of]
+    return pd.DataFrame({"key": pieces.key.to_numpy()[of], "spans": [s.tobytes() for s in _spans(start + offset, stop - start)[:, None]]})
+
+
 def repeated_spans(docs: DataFrame, least: int) -> DataFrame:
     """Packed spans of repeated bytes by ``key``, the xxhash64 of a text; texts without any are missing."""
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
@@ -255,10 +266,10 @@ def repeated_spans(docs: DataFrame, least: int) -> DataFrame:
                                      "block long, part int, segments binary, many binary, places binary, keys array<long>"), "segments")
     answers = (blocks.select("block", "part", "segments", "many").groupBy("part")
                .applyInPandas(_answer, "block long, part int, marks binary"))
-    found = staged(blocks.select("block", "part", "places", "keys").join(answers, ["block", "part"])
+    found = staged(blocks.select("block", "part", "segments", "places", "keys").join(answers, ["block", "part"])
                    .mapInArrow(_found, "key long, spans binary, send binary"), "repeats")
     wanted = found.where("length(send) > 0").groupBy("key").agg(F.collect_set("send").alias("send"))
-    sent = texts.join(wanted, "key").mapInArrow(_sent(least, parts), "part int, key long, start long, piece binary")
+    sent = texts.join(wanted, "key").mapInArrow(_sent(parts), "part int, anchor long, key long, start long, piece binary")
     partial = sent.groupBy("part").applyInPandas(_partial(least), "key long, spans binary")
     return (found.where("length(spans) > 0").select("key", "spans").union(partial)
             .groupBy("key").agg(F.collect_set("spans").alias("spans")))
