@@ -17,7 +17,7 @@ from vitalspark.llm.exact_dedup import exact_duplicates
 from vitalspark.llm.mixing import mixed_documents
 from vitalspark.llm.quality_classifier import good_documents
 from vitalspark.llm.shingle_join import similar_documents
-from vitalspark.llm.staging import staged
+from vitalspark.llm.staging import few_or_shuffled, staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,7 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """All documents but those listed; rows without doc_id stay."""
-    return docs.join(staged(dropped.select("doc_id").where("doc_id IS NOT NULL"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    keys = few_or_shuffled(staged(dropped.select("doc_id").where("doc_id IS NOT NULL"), "dropped"))
+    return docs.join(keys, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
