@@ -29,12 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.components import connected_components
-from vitalspark.llm.staging import shuffle_partitions, staged
+from vitalspark.llm.staging import few_or_shuffled, shuffle_partitions, staged
 
 COUNTERS = 1 << 18
 SLICES = 64
 PART_POSTINGS = 1 << 21
-NEIGHBOURS = 16
+NEIGHBOURS = 3
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], dtype=np.uint64)
 _POSTING = np.dtype([("shingle", "<u8"), ("set", "<i8"), ("size", "<u4"), ("place", "<u4")])
@@ -175,21 +175,24 @@ def _candidates(percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs of sets whose similarity reaches the threshold, counted exactly."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    chosen = members.join(ids, "set").groupBy("set").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("key"))
+def _contents(sets: DataFrame, docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """The shingles of the given sets, each taken from one document that has it."""
+    chosen = few_or_shuffled(staged(members.join(sets.distinct(), "set").groupBy("set").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("key")), "chosen"))
 
-    def sets(batches):
+    def shingles(batches):
         for batch in batches:
             rows = [(name.as_py(), shingle_set(text.as_py(), words)) for name, text in zip(batch["set"], batch["text"], strict=True)]
             rows = [(name, s.tobytes()) for name, s in rows if len(s) and _set_id(s) == name]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
                                              names=["set", "shingles"])
 
-    contents = staged(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("key"))).select("set", "text")
-                      .mapInArrow(sets, "set long, shingles binary").dropDuplicates(["set"]), "candidate_sets")
+    return staged(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("key"))).select("set", "text")
+                  .mapInArrow(shingles, "set long, shingles binary"), "candidate_sets")
+
 
+def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs of sets whose similarity reaches the threshold, counted exactly."""
     def compare(batches):
         for batch in batches:
             keep = []
@@ -201,6 +204,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, p
                 keep.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    contents = _contents(pairs.select(F.explode(F.array("a", "b")).alias("set")), docs, members, words)
     left = contents.select(F.col("set").alias("a"), F.col("shingles").alias("left"))
     right = contents.select(F.col("set").alias("b"), F.col("shingles").alias("right"))
     return staged(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")

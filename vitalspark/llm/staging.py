@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalspark.session import fresh_path
 
@@ -17,3 +18,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions, the least number of parts to deal work into."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def few_or_shuffled(keys: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A written table of keys to select rows with: sent to every task if it has ``most`` rows or fewer, else joined by a shuffle."""
+    return F.broadcast(keys) if keys.count() <= most else keys
