@@ -88,7 +88,7 @@ def segments(raw: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray,
     last = np.flatnonzero(inside & np.r_[first[1:] | ~inside[1:], True])
     length = last - start + least
     found = np.empty(len(start), _SEGMENT)
-    found["anchor"] = grams[anchor[start]]
+    found["anchor"] = _mixed(grams[anchor[start]])  # the smallest hashes would crowd the first parts
     found["hash"] = _mixed((sums[start + length] - sums[start]) * inverse[start] + length.astype(np.uint64))
     return found, start, length
 
