@@ -13,6 +13,7 @@ import base64
 import hashlib
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -160,12 +161,14 @@ def encode_digests(text, ranks_file: str, spark: SparkSession):
         ranks = spark.sparkContext.broadcast(file.read())
 
     @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
-    def digests(texts: pa.Array) -> pa.Array:
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load_ranks(ranks.value)
-        found = [(len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest())
-                 for ids in bpe.encode(t.as_py() or "" for t in texts)]
         kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
-        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(kinds.values())], names=list(kinds))
+        for texts in batches:
+            found = [(len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest())
+                     for ids in bpe.encode(t.as_py() or "" for t in texts)]
+            yield pa.StructArray.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(kinds.values())], names=list(kinds))
+        bpe.cache.clear()
 
     return digests(text)
 
@@ -180,10 +183,13 @@ def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        ids = list(load_ranks(ranks.value).encode(t.as_py() or "" for t in texts))
-        flat = np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(flat))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = load_ranks(ranks.value)
+        for texts in batches:
+            ids = list(bpe.encode(t.as_py() or "" for t in texts))
+            flat = np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(flat))
+        bpe.cache.clear()
 
     return docs.withColumn("ids", encoded("text"))
 

@@ -19,9 +19,10 @@ class PieceCache:
     def __init__(self, split: Callable[[str], list], encode: Callable[[Sequence], Iterable[Sequence[int]]],
                  limit: int = 1_000_000, chunk_chars: int = 4_000_000) -> None:
         self.split, self.encode, self.limit, self.chunk_chars = split, encode, limit, chunk_chars
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all pieces; workers outlive their tasks, so a task should end with this."""
         self.index: dict = {}
         self.ids = np.empty(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1 << 16, dtype=np.int64)  # ends[i] is where piece i starts and piece i - 1 ends
@@ -51,7 +52,7 @@ class PieceCache:
 
     def _some(self, texts: list[str]) -> Iterable[np.ndarray]:
         if len(self.index) >= self.limit:
-            self._clear()
+            self.clear()
         split = [self.split(text) for text in texts]
         counts = np.cumsum([0, *map(len, split)])
         pieces = [piece for part in split for piece in part]
