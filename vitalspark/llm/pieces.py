@@ -17,7 +17,7 @@ class PieceCache:
     """
 
     def __init__(self, split: Callable[[str], list], encode: Callable[[Sequence], Iterable[Sequence[int]]],
-                 limit: int = 1_000_000, chunk_chars: int = 4_000_000) -> None:
+                 limit: int = 500_000, chunk_chars: int = 1_000_000) -> None:
         self.split, self.encode, self.limit, self.chunk_chars = split, encode, limit, chunk_chars
         self.clear()
 

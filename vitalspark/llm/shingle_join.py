@@ -181,34 +181,25 @@ def _contents(sets: DataFrame, docs: DataFrame, members: DataFrame, words: int)
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("key")), "chosen"))
 
     def shingles(batches):
-        for batch in batches:
-            rows = [(name.as_py(), shingle_set(text.as_py(), words)) for name, text in zip(batch["set"], batch["text"], strict=True)]
-            rows = [(name, s.tobytes()) for name, s in rows if len(s) and _set_id(s) == name]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
-                                             names=["set", "shingles"])
+        for some in (batch.slice(i, 500) for batch in batches for i in range(0, batch.num_rows, 500)):
+            rows = [(name.as_py(), shingle_set(text.as_py(), words)) for name, text in zip(some["set"], some["text"], strict=True)]
+            rows = [(name, s.view(np.int64)) for name, s in rows if len(s) and _set_id(s) == name]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array(
+                [r[1] for r in rows], pa.list_(pa.int64()))], names=["set", "shingles"])
+        pa.default_memory_pool().release_unused()
 
     return staged(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("key"))).select("set", "text")
-                  .mapInArrow(shingles, "set long, shingles binary"), "candidate_sets")
+                  .mapInArrow(shingles, "set long, shingles array<long>"), "candidate_sets")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of sets whose similarity reaches the threshold, counted exactly."""
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["left"], batch["right"], strict=True):
-                x, y = (np.frombuffer(v.as_py(), np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     contents = _contents(pairs.select(F.explode(F.array("a", "b")).alias("set")), docs, members, words)
     left = contents.select(F.col("set").alias("a"), F.col("shingles").alias("left"))
     right = contents.select(F.col("set").alias("b"), F.col("shingles").alias("right"))
-    return staged(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-                  .mapInArrow(compare, "a long, b long"), "similar_sets")
+    common = F.size(F.array_intersect("left", "right"))
+    return staged(pairs.join(left, "a").join(right, "b").where(
+        100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b"), "similar_sets")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
