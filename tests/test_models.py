@@ -191,3 +191,11 @@ def test_tree_sliced_counts_agree(spark, monkeypatch):
     monkeypatch.setattr(tree, "WINDOW_ROWS_BOUND", 0)
     sliced = sorted(map(tuple, tree.fit(df, ["a", "b"]).collect()))
     assert window == sliced
+
+
+@pytest.mark.parametrize("row", [(9, None, 1.0), (9, 1, None)])
+def test_fits_reject_missing_values(spark, row):
+    rows = spark.createDataFrame([(1, 0, 0.0), (2, 1, 1.0), row], "No long, Target int, x double")
+    for fit in (logistic.fit, svm.fit):
+        with pytest.raises(ValueError, match="1 training rows lack Target or a feature"):
+            fit(rows, ["x"])
