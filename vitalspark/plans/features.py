@@ -90,23 +90,21 @@ class ScoringInputs(NamedTuple):
 
 
 def prepare_scoring(cohort_info: DataFrame, cohort_vitals: DataFrame, scoring_info: DataFrame,
-                    scoring_vitals: DataFrame, roster: DataFrame) -> ScoringInputs:
+                    scoring_vitals: DataFrame, roster: DataFrame, fitted: CohortVitals | None = None) -> ScoringInputs:
     """Training rows and roster feature rows, consistent with each other.
 
     The comorbidity dictionary spans the cohort and the roster's scoring rows,
-    so both sides share codes. Scoring readings are restricted to roster
-    patients before they are averaged: the semi join and the aggregation are
-    both keyed by patient and share one shuffle.
+    so both sides share codes. Scoring readings are averaged first, which adds up
+    a patient's readings before any shuffle, and only the means are joined to the roster.
     """
     stacked = roster_info_union(cohort_info, scoring_info, roster)
     codes = category_codes(stacked)
-    fitted = fit_cohort_vitals(cohort_vitals)
+    fitted = fitted or fit_cohort_vitals(cohort_vitals)
     training = _training_rows(encode_cohort(split_tagged(stacked, ORIGIN_TRAIN), codes),
                               standardized_vital_means(cohort_vitals, fitted))
     to_score = roster_scoring_rows(scoring_info, roster)
     encoded = encode_attributes(to_score, codes).select("No", *FEATURES[:5])
-    readings = scoring_vitals.join(to_score.select("No"), "No", "left_semi")
-    scaled = scoring_vital_means_scaled(readings, fitted.scaler)
+    scaled = scoring_vital_means_scaled(scoring_vitals, fitted.scaler)
     scoring = encoded.join(scaled, "No").select(*SCORING_COLUMNS)
     return ScoringInputs(training, scoring, codes, fitted.scaler)
 

@@ -123,14 +123,24 @@ def score_roster_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     return score_naive_bayes(training, inputs.scoring, top_k=7)
 
 
-def export_roster_predictions(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the top-7 naive Bayes roster labels as a headered No,Target CSV folder and read it back."""
+def export_roster_predictions(spark: SparkSession, folder: str, path: str | None = None, in_order: bool = False) -> DataFrame:
+    """Write the top-7 naive Bayes roster labels as a headered No,Target CSV folder and read it back.
+
+    Without ``path``, every session writes to the same folder under the shared checkpoint folder.
+    """
     labels = score_roster_naive_bayes(spark, folder)
     target = path or shared_path(spark, "exports", "roster_predictions")
-    write_predictions(labels, target)
+    write_predictions(labels, target, in_order=in_order)
     return read_predictions(spark, target)
 
 
+def export_roster_logistic(spark: SparkSession, folder: str, path: str | None = None, in_order: bool = False) -> DataFrame:
+    """Write the roster's logistic labels and probabilities as a headered CSV folder and read it back."""
+    target = path or shared_path(spark, "exports", "roster_logistic")
+    write_predictions(score_roster_logistic(spark, folder), target, ("No", "Target", "probability"), in_order)
+    return spark.read.schema("No bigint, Target int, probability double").option("header", True).option("mode", "FAILFAST").csv(target)
+
+
 def score_logistic(training: DataFrame, scoring: DataFrame, top_k: int = 5) -> RosterScores:
     """Top-k features by mutual information, gradient-descent logistic regression, roster scored."""
     spark = training.sparkSession

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.operators.encoding import category_codes as build_codes
-from vitalspark.operators.vitals import patient_means, vital_moments as moments_of
+from vitalspark.operators.vitals import Scaler, patient_means, vital_moments as moments_of
 from vitalspark.plans import features as fx
+from vitalspark.plans.stored import stored_table
 from vitalspark.session import fresh_path
 from vitalspark.sources.tables import load_info, load_vitals, read_table
 
@@ -54,16 +55,22 @@ def vital_moments(spark: SparkSession, folder: str) -> DataFrame:
     return moments_of(patient_means(vitals))
 
 
+def cohort_fit(spark: SparkSession, folder: str) -> fx.CohortVitals:
+    """The cohort's stored per-patient means and the scaler fitted on them; the readings are scanned once."""
+    means = stored_table(spark, folder, "cohort_means", ["cohort_vitals"], lambda: patient_vital_means(spark, folder))
+    return fx.CohortVitals(means, Scaler.fit(means))
+
+
 def standardized_vital_means(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort patients' vital means as z-scores of the cohort scaler."""
     (vitals,) = _tables(spark, folder, "cohort_vitals")
-    return fx.standardized_vital_means(vitals)
+    return fx.standardized_vital_means(vitals, cohort_fit(spark, folder))
 
 
 def scoring_vital_means_scaled(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring patients' vital means, scaled with the cohort moments (never refit)."""
-    cohort, scoring = _tables(spark, folder, "cohort_vitals", "scoring_vitals")
-    return fx.scoring_vital_means_scaled(scoring, fx.fit_cohort_vitals(cohort).scaler)
+    (scoring,) = _tables(spark, folder, "scoring_vitals")
+    return fx.scoring_vital_means_scaled(scoring, cohort_fit(spark, folder).scaler)
 
 
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,26 +110,22 @@ def encode_scoring_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return fx.encode_scoring_attributes(info, scoring_info, roster)
 
 
-def training_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled feature table (lazy, not persisted)."""
-    info, vitals = _tables(spark, folder, "cohort_info", "cohort_vitals")
-    return fx.prepare_training_features(info, vitals)
-
-
 def prepare_training_features(spark: SparkSession, folder: str) -> DataFrame:
-    """One encoded, scaled feature row per labelled patient, written for reuse."""
-    return stage(training_features(spark, folder), "training_features")
+    """One encoded, scaled feature row per labelled patient, written once and reused until its inputs change."""
+    info, vitals = _tables(spark, folder, "cohort_info", "cohort_vitals")
+    return stored_table(spark, folder, "training_features", ["cohort_info", "cohort_vitals"],
+                        lambda: fx.prepare_training_features(info, vitals, cohort_fit(spark, folder)))
 
 
 def complete_training_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored complete rows of the feature table: the input of selection, models and validation."""
-    return stage(fx.complete_rows(training_features(spark, folder)), "complete_training_features")
+    """Complete rows of the stored feature table: the input of selection, models and validation."""
+    return fx.complete_rows(prepare_training_features(spark, folder))
 
 
 def scoring_inputs(spark: SparkSession, folder: str) -> fx.ScoringInputs:
     """Training and roster feature tables sharing one dictionary and the cohort scaler."""
     tables = _tables(spark, folder, "cohort_info", "cohort_vitals", "scoring_info", "scoring_vitals", "roster")
-    return fx.prepare_scoring(*tables)
+    return fx.prepare_scoring(*tables, cohort_fit(spark, folder))
 
 
 def prepare_joint_training_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,5 +136,3 @@ def prepare_joint_training_features(spark: SparkSession, folder: str) -> DataFra
 def prepare_scoring_features(spark: SparkSession, folder: str) -> DataFrame:
     """One feature row per roster patient, consistent with the cohort encoding and scaler."""
     return scoring_inputs(spark, folder).scoring
-
-

@@ -39,16 +39,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint setting.
+    """The shared folder named by the session's checkpoint setting, the same in every session.
 
-    A local session without that setting gets a temporary folder of its own.
+    Spark adds a folder of the session's own to the setting, which is left off here. A
+    local session without the setting gets a temporary folder of its own.
     """
     found = spark.sparkContext.getCheckpointDir()
+    found = found and found.rstrip("/").rpartition("/")[0]
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found and spark.sparkContext.master.split("[")[0] == "local":
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vitalspark-"))
-        found = spark.sparkContext.getCheckpointDir()
+        found = spark.sparkContext.getCheckpointDir().rpartition("/")[0]
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that persist tables need a "

@@ -88,11 +88,9 @@ def scan_workbooks(spark: SparkSession, folder: str, sheets: tuple[str, ...] = (
 
     def decode(batches):
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
                 local = path.split(base + "/", 1)[-1] if base + "/" in path else path
-                out.extend(decode_workbook(local, content, sheets))
-            yield pd.DataFrame(out, columns=["workbook", "sheet", "row_num", "cells"])
+                yield pd.DataFrame(decode_workbook(local, content, sheets), columns=["workbook", "sheet", "row_num", "cells"])
 
     return files.mapInPandas(decode, SHEET_ROWS_SCHEMA)
 
