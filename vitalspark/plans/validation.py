@@ -27,6 +27,7 @@ from vitalspark.operators.selection import select_k_best
 from vitalspark.plans.preparation import complete_training_features, stage
 
 K_VALUES = tuple(range(2, 11))
+REPEATS = 10
 SPLIT = ["repeat", "fold"]
 RUN = ["repeat", "fold", "k"]
 SPLIT_METRICS = ("n_test", "accuracy", "f1", "tn", "fp", "fn", "tp")
@@ -55,7 +56,7 @@ class Folds(NamedTuple):
         return self.test()
 
 
-def folds_of(rows: DataFrame, repeats: int = 10, n_folds: int = 5, seed: int = 0) -> Folds:
+def folds_of(rows: DataFrame, repeats: int = REPEATS, n_folds: int = 5, seed: int = 0) -> Folds:
     assignment = stage(stratified_folds(rows, repeats=repeats, n_folds=n_folds, seed=seed), "folds")
     return Folds(rows, assignment)
 
@@ -179,7 +180,7 @@ def score_summary(per_split: DataFrame) -> DataFrame:
         F.avg("f1").alias("mean_f1"))
 
 
-def confusion_summary(per_split: DataFrame, repeats: int = 10) -> DataFrame:
+def confusion_summary(per_split: DataFrame, repeats: int = REPEATS) -> DataFrame:
     """Confusion cells summed over splits and divided by the repeat count."""
     return per_split.groupBy("model", "k").agg(
         *[(F.sum(c) / F.lit(float(repeats))).alias(c) for c in ("tn", "fp", "fn", "tp")])
@@ -344,3 +345,38 @@ def cv_logistic_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_splits"), F.avg("accuracy").alias("mean_accuracy"),
         F.avg("f1").alias("mean_f1"), F.avg("iterations").alias("mean_iterations"),
         F.count_if("converged").alias("n_converged"))
+
+
+def cv_all_models_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive Bayes, linear SVM, depth-2 tree and their vote compared by k over all splits.
+
+    One row per (model, k): unweighted means of the per-split accuracy and F1, and
+    confusion counts of one repeat on average, which sum to the number of rows.
+    """
+    names = {"naive_bayes": "naive_bayes", "linear_svm": "svm", "decision_tree": "decision_tree", "majority_vote": "vote"}
+    short = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return (cv_compare_models(spark, folder).withColumn("model", short[F.col("model")]).groupBy("model", "k").agg(
+        F.count(F.lit(1)).alias("n_splits"), F.avg("accuracy").alias("mean_accuracy"), F.avg("f1").alias("mean_f1"),
+        *[(F.sum(c) / REPEATS).alias(c) for c in ("tn", "fp", "fn", "tp")]))
+
+
+def cv_cutoff_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out confusion, precision, recall and F1 of the vital-means logistic regression at cutoffs of 10 to 90 percent.
+
+    Counts are those of one repeat on average. Precision, recall and F1 are 0 where undefined.
+    """
+    folds = cohort_folds(spark, folder)
+    weights = _weight_table(spark, cv_logistic_fits(folds), SPLIT, VITALS)
+    judged = folds.test().join(F.broadcast(weights), SPLIT).select("Target", sigmoid(_linear_score(VITALS)).alias("p"))
+    cutoffs = F.explode(F.array(*[F.lit(c) for c in range(10, 100, 10)])).alias("cutoff_pct")
+    said, true = F.col("p") >= F.col("cutoff_pct") / 100, F.col("Target") == 1
+    counts = judged.select("Target", "p", cutoffs).groupBy("cutoff_pct").agg(
+        *[(F.count_if(cell) / REPEATS).alias(name) for name, cell in (
+            ("tn", ~true & ~said), ("fp", ~true & said), ("fn", true & ~said), ("tp", true & said))])
+
+    def share(part, whole):
+        return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return (counts.withColumn("precision", share(tp, tp + fp)).withColumn("recall", share(tp, tp + fn))
+            .withColumn("f1", share(2 * tp, 2 * tp + fp + fn)))
