@@ -229,8 +229,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     rest = found.where("size > 0").select(F.col("a").alias("set"), F.col("b").alias("shingle"), "size", "place")
     apart = staged(_apart(rest, groups, pairs, percent), "candidates")
     if not apart.isEmpty():
-        links = links.union(_linked(apart, docs, members, words, percent))
-        groups = connected_components(links)
+        more = _linked(apart, docs, members, words, percent)
+        if not more.isEmpty():
+            groups = connected_components(links.union(more))
     known = members.join(groups, F.col("set") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set").alias("component"))
     smallest = known.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
