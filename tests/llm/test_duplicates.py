@@ -48,7 +48,7 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
+@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (2, 40)])
 def test_similar_documents(spark, words, percent):
     rows = [(i + 10, t, "c", 0) for i, t in enumerate(invented_texts(500))]
     sets = {}

@@ -58,6 +58,13 @@ def _set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For each bit of a table of two to four bits a shingle: whether an odd number of shingles falls on it."""
+    longs = 1 << max(0, (len(shingles) - 1) // 32).bit_length()
+    odd = np.bincount((shingles % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 def _texts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
         for key, text in zip(batch.column(0), batch.column(1), strict=True):
@@ -176,29 +183,54 @@ def _candidates(percent: int):
 
 
 def _contents(sets: DataFrame, docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
-    """The shingles of the given sets, each taken from one document that has it."""
+    """The shingles of the given sets and their parities, each taken from one document that has the set."""
     chosen = few_or_shuffled(staged(members.join(sets.distinct(), "set").groupBy("set").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("key")), "chosen"))
 
     def shingles(batches):
         for some in (batch.slice(i, 500) for batch in batches for i in range(0, batch.num_rows, 500)):
             rows = [(name.as_py(), shingle_set(text.as_py(), words)) for name, text in zip(some["set"], some["text"], strict=True)]
-            rows = [(name, s.view(np.int64)) for name, s in rows if len(s) and _set_id(s) == name]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array(
-                [r[1] for r in rows], pa.list_(pa.int64()))], names=["set", "shingles"])
+            rows = [(name, s) for name, s in rows if len(s) and _set_id(s) == name]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([name for name, _ in rows], pa.int64()), pa.array([len(s) for _, s in rows], pa.int64()),
+                pa.array([_parities(s) for _, s in rows], pa.list_(pa.int64())),
+                pa.array([s.view(np.int64) for _, s in rows], pa.list_(pa.int64()))], names=["set", "size", "parities", "shingles"])
         pa.default_memory_pool().release_unused()
 
     return staged(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("key"))).select("set", "text")
-                  .mapInArrow(shingles, "set long, shingles array<long>"), "candidate_sets")
+                  .mapInArrow(shingles, "set long, size long, parities array<long>, shingles array<long>"), "candidate_sets")
+
+
+def _close(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose parities differ in more places than linked sets can have shingles apart.
+
+    Every parity that differs needs a shingle that only one of the sets has, so no linked pair is lost.
+    The longer table is folded once to fit the other; pairs of sizes too different for that stay.
+    """
+    def folded(parities: str, longs):
+        half = F.size(parities) / 2
+        return F.when(F.size(parities) > longs, F.zip_with(
+            F.slice(parities, 1, half.cast("int")), F.slice(parities, half.cast("int") + 1, half.cast("int")),
+            lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(parities))
+
+    left = contents.select(F.col("set").alias("a"), F.col("size").alias("m"), F.col("parities").alias("p"))
+    right = contents.select(F.col("set").alias("b"), F.col("size").alias("n"), F.col("parities").alias("q"))
+    longs = F.least(F.size("p"), F.size("q"))
+    apart = F.aggregate(F.zip_with(folded("p", longs), folded("q", longs), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, bits: total + bits)
+    both = F.col("m") + F.col("n")
+    return pairs.join(left, "a").join(right, "b").where(
+        F.coalesce(apart, F.lit(0)) <= both - 2 * F.ceil(percent * both / (100 + percent))).select("a", "b")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of sets whose similarity reaches the threshold, counted exactly."""
     contents = _contents(pairs.select(F.explode(F.array("a", "b")).alias("set")), docs, members, words)
+    close = few_or_shuffled(staged(_close(pairs, contents, percent), "close_pairs"))
     left = contents.select(F.col("set").alias("a"), F.col("shingles").alias("left"))
-    right = contents.select(F.col("set").alias("b"), F.col("shingles").alias("right"))
+    right = contents.select(F.col("set").alias("b"), F.col("shingles").alias("right")).join(close.select("b"), "b", "left_semi")
     common = F.size(F.array_intersect("left", "right"))
-    return staged(pairs.join(left, "a").join(right, "b").where(
+    return staged(close.join(left, "a").join(right, "b").where(
         100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b"), "similar_sets")
 
 
