@@ -304,6 +304,36 @@ def cv_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.join(F.broadcast(status), RUN)
 
 
+def _standardized(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Z-score the columns over all rows (population deviation); a constant column becomes 0."""
+    found = rows.agg(*[F.struct(F.avg(c), F.stddev_pop(c)).alias(c) for c in columns]).first()
+    return rows.withColumns({c: (F.col(c) - found[c][0]) / found[c][1] if found[c][1] else F.lit(0.0) for c in columns})
+
+
+def weights_by_k(spark: SparkSession, fits, masks: dict[tuple, list[str]]) -> DataFrame:
+    """Mean weight for each k, by feature name and by place among the fit's features; intercepts are left out."""
+    rows = []
+    for f in fits:
+        chosen = masks[tuple(f.keys[c] for c in RUN)]
+        used = [(t, float(w)) for t, w in zip(f.terms, f.weights) if t in chosen]
+        rows += [("feature", int(f.keys["k"]), t, w) for t, w in used]
+        rows += [("position", int(f.keys["k"]), str(i), w) for i, (_, w) in enumerate(used)]
+    frame = spark.createDataFrame(rows, "grouping string, k int, term string, weight double")
+    return frame.groupBy("grouping", "k", "term").agg(
+        F.count(F.lit(1)).alias("n_fits"), F.avg("weight").alias("mean_weight"))
+
+
+def cv_logistic_weights_by_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cross-validated logistic weights for each k, by feature and by position.
+
+    Age and the comorbidity code are z-scored first: gradient descent is unstable on their raw values.
+    """
+    folds = cohort_folds(spark, folder)
+    masks = _masks(stage(split_selection(folds), "split_selection"))
+    scaled = Folds(_standardized(folds.rows, ("Age", "Comorbidities")), folds.assignment)
+    return weights_by_k(spark, logistic.fit(_run_train(scaled, K_VALUES), FEATURES, by=RUN, masks=masks), masks)
+
+
 def cv_compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes, linear SVM, depth-2 tree and their majority vote, per split and k."""
     folds = cohort_folds(spark, folder)
