@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.llm.byte_bpe import encode_texts
 from vitalspark.llm.exact_dedup import exact_duplicates
-from vitalspark.llm.mixing import mixed_documents
+from vitalspark.llm.mixing import in_mix_order, mixed_documents
 from vitalspark.llm.quality_classifier import good_documents
 from vitalspark.llm.shingle_join import similar_documents
 from vitalspark.llm.staging import few_or_shuffled, staged
@@ -42,14 +42,16 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources to even out the mix; none is lost."""
+    """Repeat documents of small sources to even out the mix, and put all in its order; none is lost."""
     return mixed_documents(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document; the rank file is in the folder TOKENIZER_DIR."""
+    """Token ids of every document, in the order of the mix if there is one; the rank file is in the folder TOKENIZER_DIR."""
+    order = [c for c in ("epoch", "block", "place") if c in docs.columns]
+    docs = in_mix_order(docs) if {"block", "place"} <= set(order) else docs
     encoded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"))
+    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), *order)
 
 
 STAGES = [

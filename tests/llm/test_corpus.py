@@ -1,6 +1,7 @@
 """Quality classifier, mixing, byte-level BPE and the pipeline."""
 
 import base64
+import itertools
 import math
 import os
 import random
@@ -86,6 +87,16 @@ def test_mixing(spark):
     assert len(even) == len(rows)
 
 
+def test_mix_order(spark):
+    rows = [(i, "some words " * 20, s) for s in "abc" for i in range(ord(s) * 1000, ord(s) * 1000 + 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    for found in (mixed.collect(), corpus_pipeline.tokenise(spark, mixed.repartition(7), "").collect()):
+        assert len(found) >= len(rows)
+        assert [(r.block, r.place) for r in found] == sorted((r.block, r.place) for r in found)
+        assert sum(a.source != b.source for a, b in itertools.pairwise(found)) > len(found) / 2
+
+
 def test_pipeline(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -94,10 +94,17 @@ def mix_sources(docs: DataFrame, tokens: Column | None = None, max_epochs: float
                     F.xxhash64(F.lit("place"), "key", "epoch").alias("place")))
 
 
+def in_mix_order(mixed: DataFrame) -> DataFrame:
+    """Rows sorted by block and place, over all partitions."""
+    return mixed.orderBy("block", "place")
+
+
 def mixed_documents(docs: DataFrame, max_epochs: float = 1.5) -> DataFrame:
-    """The documents in the order of the mix, with their own columns."""
-    mixed = mix_sources(docs, max_epochs=max_epochs)
-    return mixed.select(*docs.columns) if {"epoch", "block", "place"}.isdisjoint(docs.columns) else mixed
+    """The documents in the order of the mix, with their own columns and epoch, block and place.
+
+    Files may be read again in another order; in_mix_order restores it.
+    """
+    return in_mix_order(mix_sources(docs, max_epochs=max_epochs))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
