@@ -54,3 +54,15 @@ def test_license_wordings(spark):
     every = [(i, t, f) for i, (f, t) in enumerate((f, t) for f, ts in TEMPLATES.items() for t in ts if f != "none")]
     found = find_licenses(spark.createDataFrame(every, "doc_id int, text string, family string")).collect()
     assert {r.doc_id: r.family for r in found} == {i: f for i, _, f in every}
+
+
+def test_license_names_and_wrapped_lines(spark):
+    # Notices made up for the test.
+    texts = {"Distributed under the GPL v3": "GPL", "Released under Apache-2.0": "Apache-2.0", "CC BY-SA 4.0": "CC-BY-SA", "Released under MIT": "MIT",
+             "Use of this source code is governed by a BSD-style\nlicense that can be found in the file.": "BSD",
+             "This work is licensed under a Creative\nCommons Attribution 4.0 International License.": "CC-BY",
+             "Er kam mit dem Zug.": None, "A day in the hills.": None}
+    rows = [(i, f"Some words.\n{t}\n\nOther words.") for i, t in enumerate(texts)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {(r.doc_id, r.family) for r in found if r.confirmed} == {(i, f) for i, f in enumerate(texts.values()) if f}
+    assert {r.doc_id for r in found} == {i for i, f in enumerate(texts.values()) if f}
