@@ -35,6 +35,15 @@ def test_url_templates(spark):
     assert {(r.template, r.verdict) for r in found} == {("/spam/*", "block"), ("/news/*", "allow")}
 
 
+def test_branches_without_labels_stay_apart(spark):
+    urls = [f"http://a.com/{part}/{i}" for part, n in (("de", 100), ("fr", 5), ("en", 60), ("es", 3), ("7", 30)) for i in range(n)]
+    urls += [f"http://b.com/fr/{i}" for i in range(200)]
+    found = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
+    assert {r.path.split("/")[1] for r in found if r.verdict == "block"} == {"de"}
+    labelled = {r.template for r in found if r.rule}
+    assert not labelled & {r.template for r in found if not r.rule}
+
+
 def test_licenses(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     found = {(r.doc_id, r.line): r.family for r in document_licenses(spark, folder).where("confirmed").collect()}

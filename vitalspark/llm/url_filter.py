@@ -2,7 +2,7 @@
 
 Rules label the URLs that they fit. A host's paths form a tree of segments. Segments that vary (with digits,
 very long, or seldom seen) become a wildcard, and so do branches whose labels differ from those of
-their parent by no more than chance. Each path then has a template, and a
+their parent by no more than chance. A branch without labels never joins one that has some. Each path then has a template, and a
 template is rejected if the share of blocked pages among its labelled ones is high after smoothing.
 The tree is built from counts of distinct path shapes, so a host with a large part of all pages costs no more than its shapes.
 """
@@ -51,7 +51,9 @@ def path_templates(shapes: DataFrame, depth: int = 4, least_pages: int = 20, dev
 
     From the first segment down, a branch keeps its own name if it has ``least_pages`` pages
     and its share of blocked labels is over ``deviation`` standard errors from its
-    parent's. All other branches of a parent merge into one wildcard.
+    parent's. All other branches with labelled pages merge into one wildcard. Beside them, a branch without labelled pages
+    stays by itself, with ``?`` as the name of its varying segments: nothing shows that it is like the others. Where no branch
+    has labelled pages, all are one wildcard.
     """
     tree = shapes.withColumn("template", F.lit(""))
     counts = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
@@ -62,9 +64,11 @@ def path_templates(shapes: DataFrame, depth: int = 4, least_pages: int = 20, dev
         parents = (branches.groupBy("host", "template").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked")))
         share = F.col("all_blocked") / F.greatest("all_labelled", F.lit(1))
         apart = (F.pow(F.col("blocked") - F.col("labelled") * share, 2) > deviation ** 2 * F.col("labelled") * F.greatest(share * (1 - share), F.lit(0.01)))
+        unknown = (F.col("labelled") == 0) & (F.col("all_labelled") > 0)
         own = (branches.join(parents, ["host", "template"])
-               .where((F.col("n") >= least_pages) & apart & (F.col("step") != "*")).select("host", "template", "step", F.lit(True).alias("own")))
-        name = F.when(F.col("step") == "", F.lit("")).otherwise(F.concat(F.lit("/"), F.when(F.col("own"), F.col("step")).otherwise("*")))
+               .where(unknown | (F.col("n") >= least_pages) & apart & (F.col("step") != "*"))
+               .select("host", "template", "step", F.when(unknown & (F.col("step") == "*"), "?").otherwise(F.col("step")).alias("own")))
+        name = F.when(F.col("step") == "", F.lit("")).otherwise(F.concat(F.lit("/"), F.coalesce("own", F.lit("*"))))
         tree = staged(here.join(own, ["host", "template", "step"], "left").withColumn("template", F.concat("template", name)).drop("step", "own"),
                       "path_templates")
     return tree
