@@ -9,10 +9,11 @@ import zlib
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vitalspark.llm.byte_bpe import PATTERN, decode_texts, document_byte_tokens, encode_texts
-from vitalspark.llm.mixing import mix_sources
+from vitalspark.llm.byte_bpe import PATTERN, count_tokens, decode_texts, document_byte_tokens, encode_texts
+from vitalspark.llm.mixing import document_mix, mix_sources
 from vitalspark.llm.quality_classifier import document_quality, fit_quality, quality_score
 
 SCHEMA = "doc_id long, text string, source string, epoch string, ids string"
@@ -61,6 +62,22 @@ def test_quality_on_held_out_labels(spark, data_dir):
         fit_quality(odd, labels.limit(0))
 
 
+def expected_epochs(tokens, most):
+    """Epochs of each source in the mix whose entropy is nine tenths of the way from the sources as found to the most even mix."""
+    def epochs(exponent):
+        return {s: min(most, (max(tokens.values()) / n) ** (1 - exponent)) for s, n in tokens.items()}
+
+    def entropy(exponent):
+        weights = [n * epochs(exponent)[s] for s, n in tokens.items()]
+        return -sum(w / sum(weights) * math.log(w / sum(weights)) for w in weights)
+
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        middle = (low + high) / 2
+        low, high = (middle, high) if entropy(middle) >= 0.9 * entropy(0) + 0.1 * entropy(1) else (low, middle)
+    return epochs(low)
+
+
 def test_mixing(spark):
     rng = random.Random(2)
     sizes = {"big": 6000, "small": 1500, None: 1500, "tiny": 800}
@@ -76,10 +93,10 @@ def test_mixing(spark):
         blocks[r.block, r.source] = blocks.get((r.block, r.source), 0) + size
     epochs = {s: read[s] / tokens[s] for s in tokens}
     assert {(r.doc_id, r.source) for r in mixed} == {(r[0], r[2]) for r in rows}
-    assert abs(epochs["big"] - 1) < 1e-9 and abs(epochs["tiny"] - 2.5) < 0.01
-    exponent = 1 - math.log(2.5) / math.log(tokens["big"] / tokens["tiny"])
+    expected = expected_epochs(tokens, 2.5)
+    assert abs(epochs["big"] - 1) < 1e-9 and max(epochs.values()) < 2.51
     for s in tokens:
-        assert abs(epochs[s] - (tokens["big"] / tokens[s]) ** (1 - exponent)) < 0.01
+        assert abs(epochs[s] - expected[s]) < 0.01
         shares = [blocks[b, s] / sum(blocks[b, t] for t in tokens) for b in {b for b, _ in blocks}]
         assert max(shares) - min(shares) < 0.02
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
@@ -87,6 +104,29 @@ def test_mixing(spark):
     assert len(even) == len(rows)
 
 
+def test_stray_source_leaves_others_alone(spark):
+    sizes = {"a": 300_000_000, "b": 250_000_000, "c": 200_000_000, "d": 10_000_000}
+
+    def read(tokens):
+        rows = [(i, s, n // 500) for s, n in tokens.items() for i in range(500)]
+        mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), F.col("size")).collect()
+        return {s: sum(r["size"] for r in mixed if r.source == s) / n for s, n in tokens.items()}
+
+    alone, strayed = read(sizes), read(sizes | {"stray": 500})
+    assert abs(strayed["stray"] - 1.5) < 0.01 and alone["d"] > 1.4
+    assert all(abs(alone[s] - strayed[s]) < 0.01 for s in sizes)
+
+
+def test_mix_counts_tokens(spark, ranks_file, tmp_path):
+    rows = [(i, text, source) for source, text in (("en", "the words of the day " * 50), ("ja", "日本語の文章を読む" * 60)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    counted = docs.select("source", count_tokens("text", ranks_file, spark).alias("n"), "text")
+    assert all(r.n == r.size for r in encode_texts(counted, ranks_file).select("n", F.size("ids").alias("size")).collect())
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    # By characters, the Japanese texts would be the smaller source.
+    assert {r.source for r in document_mix(spark, str(tmp_path), ranks_file).where("epoch > 0").collect()} == {"en"}
+
+
 def test_mix_order(spark):
     rows = [(i, "some words " * 20, s) for s in "abc" for i in range(ord(s) * 1000, ord(s) * 1000 + 400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

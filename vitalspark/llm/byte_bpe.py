@@ -173,6 +173,21 @@ def encode_digests(text, ranks_file: str, spark: SparkSession):
     return digests(text)
 
 
+def count_tokens(text, ranks_file: str, spark: SparkSession):
+    """Column with the number of tokens of each text, one at least."""
+    with open(ranks_file, "rb") as file:
+        ranks = spark.sparkContext.broadcast(file.read())
+
+    @F.arrow_udf("long")
+    def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = load_ranks(ranks.value)
+        for texts in batches:
+            yield pa.array([max(1, len(ids)) for ids in bpe.encode(t.as_py() or "" for t in texts)], pa.int64())
+        bpe.cache.clear()
+
+    return counts(text)
+
+
 def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Encode the text of every row: adds ``ids``, an array of token ids.
 
