@@ -8,8 +8,9 @@ written and read again before the next.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.byte_bpe import encode_texts
@@ -25,20 +26,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return good_documents(spark, docs, folder)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """All documents but those listed; rows without doc_id stay."""
-    keys = few_or_shuffled(staged(dropped.select("doc_id").where("doc_id IS NOT NULL"), "dropped"))
-    return docs.join(keys, "doc_id", "left_anti").select(*docs.columns)
+def _one_of_each(docs: DataFrame, groups_of: Callable[[DataFrame], DataFrame], survivor: Callable[[Column, Column], Column]) -> DataFrame:
+    """Keep one row of each group.
+
+    Rows are told apart by a stored key of their own, since a doc_id may be missing or occur more than once. ``groups_of``
+    gets rows with that key as ``doc_id`` and returns them with a ``group``; ``survivor`` chooses a key by doc_id and key.
+    """
+    key = next(f"row_key{'_' * i}" for i in range(len(docs.columns) + 1) if f"row_key{'_' * i}" not in docs.columns)
+    keyed = staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed_documents")
+    groups = groups_of(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "group")
+    members = staged(groups.join(keyed.select(key, "doc_id"), key), "group_members")
+    kept = members.groupBy("group").agg(survivor(F.col("doc_id"), F.col(key)).alias(key)).select(key)
+    dropped = few_or_shuffled(staged(members.select(key).join(kept, key, "left_anti"), "dropped"))
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group with identical texts."""
-    return _without(docs, exact_duplicates(docs).where("NOT kept"))
+    """Keep one document of each group with identical texts, the one with the largest doc_id."""
+    return _one_of_each(docs, lambda rows: exact_duplicates(rows).withColumnRenamed("keep_id", "group"),
+                        lambda doc_id, key: F.max(F.struct(doc_id.alias("id"), key.alias("key")))["key"])
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: five-word shingles, similarity of 0.8 or more."""
-    return _without(docs, similar_documents(docs).where("doc_id <> component_id"))
+    """Keep one document of each near-duplicate group, the one with the smallest doc_id: five-word shingles, similarity of 0.8 or more."""
+    return _one_of_each(docs, lambda rows: similar_documents(rows).withColumnRenamed("component_id", "group"),
+                        lambda doc_id, key: F.min(F.struct(doc_id.isNull().alias("none"), doc_id.alias("id"), key.alias("key")))["key"])
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -137,6 +138,18 @@ def test_mix_order(spark):
         assert sum(a.source != b.source for a, b in itertools.pairwise(found)) > len(found) / 2
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Texts made up for the test.
+    long, other = " ".join(f"w{i}" for i in range(100)), " ".join(f"v{i}" for i in range(100))
+    rows = [(1, long), (2, long), (2, other), (None, "no id"), (None, "no id"), (5, "twice"), (5, "twice"), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, found)) == Counter([(2, long), (2, other), (None, "no id"), (5, "twice"), (8, "")])
+    near = [(1, long), (2, long + " x"), (2, other), (None, other + " y"), (None, "a b c d e f"), (None, "A b c d e f"), (None, None), (None, "")]
+    found = corpus_pipeline.drop_similar(spark, spark.createDataFrame(near, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in found) == [(0, ""), (0, ""), (0, "a b c d e f"), (1, long), (2, other)]
+
+
 def test_pipeline(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
