@@ -6,12 +6,11 @@ between sets:
 * Equal sets are one set from the start, so any number of copies costs one entry.
 * Shingles are ordered from rare to frequent. Two sets that are similar enough
   share one among the first few of each, so only those are indexed.
-* Each index list is sorted by the place that its shingle has in a set. A place
-  bounds the overlap that is still possible, so whole blocks of a list are skipped.
+* Each index list is sorted by the place that its shingle has in a set. Sizes and places
+  bound the overlap that is still possible, so each pair of entries is tested by them before any sets are compared.
 * A list's sets are compared with their neighbours in it and with its first set, which
-  stands closest to what they have in common. Once the answers are in,
-  members that reach each other through such sets need no comparison: their
-  answer follows. Only sets of long lists that are still apart are compared further.
+  stands closest to what they have in common. Sets that are then in one component
+  are not compared again. Only sets of long lists that are still apart are compared further.
 
 The frequency order comes from a table of counters of fixed size, which is all
 that is sent to every task. Any order gives the same result.
