@@ -9,6 +9,7 @@ import pytest
 
 from vitalspark.llm import golomb
 from vitalspark.llm.exact_dedup import exact_duplicates
+from vitalspark.llm.minhash import near_duplicates
 from vitalspark.llm.shingle_join import similar_documents
 
 SCHEMA = "doc_id long, text string, component string, kept int"
@@ -48,9 +49,8 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (2, 40)])
-def test_similar_documents(spark, words, percent):
-    rows = [(i + 10, t, "c", 0) for i, t in enumerate(invented_texts(500))]
+def linked_groups(rows, words, percent):
+    """doc_id, set size and smallest doc_id reached, from all pairs of sets."""
     sets = {}
     for key, text, *_ in rows:
         found = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split()
@@ -67,6 +67,30 @@ def test_similar_documents(spark, words, percent):
             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((top(a), top(b)))
                 root[high] = low
+    return sorted((k, len(s), top(k)) for k, s in sets.items())
+
+
+@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (2, 40)])
+def test_similar_documents(spark, words, percent):
+    rows = [(i + 10, t, "c", 0) for i, t in enumerate(invented_texts(500))]
     found = similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(5), words, percent).collect()
-    assert sorted(map(tuple, found)) == sorted((k, len(s), top(k)) for k, s in sets.items())
+    assert sorted(map(tuple, found)) == linked_groups(rows, words, percent)
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize(("words", "percent"), [(5, 85), (3, 80)])
+def test_near_duplicates(spark, words, percent):
+    rows = [(i + 10, t, "c", 0) for i, t in enumerate(invented_texts(800))]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(5), words, percent).collect()
+    assert sorted(r[:3] for r in found) == linked_groups(rows, words, percent)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+
+
+def test_near_duplicates_of_odd_rows(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(3, text), (3, text), (3, "other words"), (None, text), (None, None), (None, "lone text"), (9, text + " end"), (1, None), (2, " ")]
+    found = near_duplicates(spark.createDataFrame([(*r, "c", 0) for r in rows], SCHEMA))
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.kept) for r in found.collect()) == [
+        ("1", 0, "1", True), ("2", 0, "2", True), ("3", 1, "3", True), ("3", 46, "3", True), ("3", 46, "3", True), ("9", 47, "3", False),
+        ("None", 0, "None", True), ("None", 1, "None", True), ("None", 46, "3", False)]
+    assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
