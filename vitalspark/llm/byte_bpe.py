@@ -20,6 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: Coarser than PATTERN: every match of it is a whole number of matches of PATTERN.
 _COARSE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
+#: A worker forgets merged words when it has so many.
+WORDS = 300_000
+
 
 class RankQueue:
     """Positions in one bucket for each rank, and a bitmap in levels of the buckets in use."""
@@ -78,6 +82,7 @@ class ByteBPE:
                       for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
         self.queue = RankQueue(self.size)
         self.pattern = regex.compile(PATTERN)
+        self.words: dict[str, list[int]] = {}
         self.cache = PieceCache(_COARSE.findall, self._pieces)
 
     def merge(self, words: list[bytes]) -> list[list[int]]:
@@ -136,8 +141,11 @@ class ByteBPE:
 
     def _pieces(self, pieces: list[str]) -> list[list[int]]:
         split = [self.pattern.findall(piece) for piece in pieces]
-        words = list(dict.fromkeys(word for part in split for word in part))
-        ids = dict(zip(words, self.merge([w.encode() for w in words]), strict=True))
+        if len(self.words) >= WORDS:
+            self.words.clear()
+        ids = self.words
+        new = [word for word in dict.fromkeys(word for part in split for word in part) if word not in ids]
+        ids.update(zip(new, self.merge([w.encode() for w in new]), strict=True))
         return [[i for word in part for i in ids[word]] for part in split]
 
     def encode(self, texts: list[str]):
@@ -155,6 +163,13 @@ def load_ranks(lines: bytes) -> ByteBPE:
     return ByteBPE({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())})
 
 
+@lru_cache(maxsize=1)
+def _counter(lines: bytes) -> tiktoken.Encoding:
+    """The same vocabulary for counts alone, for which a compiled tokenizer is cheaper."""
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
+    return tiktoken.Encoding("counter", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def encode_digests(text, ranks_file: str, spark: SparkSession):
     """Column with the token count and digests of the ids and of the bytes decoded from them."""
     with open(ranks_file, "rb") as file:
@@ -168,7 +183,6 @@ def encode_digests(text, ranks_file: str, spark: SparkSession):
             found = [(len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest())
                      for ids in bpe.encode(t.as_py() or "" for t in texts)]
             yield pa.StructArray.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(kinds.values())], names=list(kinds))
-        bpe.cache.clear()
 
     return digests(text)
 
@@ -180,10 +194,9 @@ def count_tokens(text, ranks_file: str, spark: SparkSession):
 
     @F.arrow_udf("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = load_ranks(ranks.value)
+        encoding = _counter(ranks.value)
         for texts in batches:
-            yield pa.array([max(1, len(ids)) for ids in bpe.encode(t.as_py() or "" for t in texts)], pa.int64())
-        bpe.cache.clear()
+            yield pa.array([max(1, len(encoding.encode_ordinary(t.as_py() or ""))) for t in texts], pa.int64())
 
     return counts(text)
 
@@ -204,7 +217,6 @@ def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
             ids = list(bpe.encode(t.as_py() or "" for t in texts))
             flat = np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(flat))
-        bpe.cache.clear()
 
     return docs.withColumn("ids", encoded("text"))
 

@@ -120,11 +120,17 @@ def _counted(docs: DataFrame, ranks_file: str | None) -> Column:
 def mixed_documents(docs: DataFrame, max_epochs: float = 1.5, ranks_file: str | None = None) -> DataFrame:
     """The documents in the order of the mix, with their own columns and epoch, block and place.
 
+    Places are worked out from narrow rows: a digest of the whole row, its source and its tokens. Texts only move to meet
+    their places and into the order. Rows that are equal in every column get the same places, side by side.
     Files may be read again in another order; in_mix_order restores it.
     """
-    size = next(f"tokens{'_' * i}" for i in range(len(docs.columns) + 1) if f"tokens{'_' * i}" not in docs.columns)
-    counted = staged(docs.withColumn(size, _counted(docs, ranks_file)), "counted_documents")
-    return in_mix_order(mix_sources(counted, F.col(size), max_epochs).drop(size))
+    kept = [c for c in docs.columns if c not in ("epoch", "block", "place")]
+    key = F.xxhash64(*(c for c, kind in docs.dtypes if c in kept and "map<" not in kind))
+    rows = docs.select(key.alias("doc_id"), "source", _counted(docs, ranks_file).alias("tokens"))
+    narrow = staged(rows.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("tokens").alias("tokens")), "token_counts")
+    places = staged(mix_sources(narrow, F.col("tokens"), max_epochs).select(F.col("doc_id").alias("row_digest"), "epoch", "block", "place"), "mix_places")
+    moved = docs.select(F.struct(*kept).alias("row"), key.alias("digest")).join(places, F.col("digest") == F.col("row_digest"))
+    return in_mix_order(moved.select("row.*", "epoch", "block", "place"))
 
 
 def document_mix(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:

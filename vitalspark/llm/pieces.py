@@ -12,20 +12,30 @@ class PieceCache:
     """Encodes texts piece by piece and looks up the ids of pieces seen before.
 
     ``split`` cuts a text where no token can cross, and ``encode`` gives the ids
-    of many pieces at once. The cache is emptied when it holds ``limit`` pieces,
-    which bounds memory and changes no result.
+    of many pieces at once. When the cache holds ``limit`` pieces, the half that was not used for longest is dropped,
+    which bounds memory and changes no result. A worker keeps its cache from task to task.
     """
 
     def __init__(self, split: Callable[[str], list], encode: Callable[[Sequence], Iterable[Sequence[int]]],
                  limit: int = 500_000, chunk_chars: int = 1_000_000) -> None:
         self.split, self.encode, self.limit, self.chunk_chars = split, encode, limit, chunk_chars
-        self.clear()
-
-    def clear(self) -> None:
-        """Forget all pieces; workers outlive their tasks, so a task should end with this."""
+        self.chunk = 0
         self.index: dict = {}
         self.ids = np.empty(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1 << 16, dtype=np.int64)  # ends[i] is where piece i starts and piece i - 1 ends
+        self.used = np.zeros(1 << 16, dtype=np.int64)  # the last chunk of texts that had the piece
+
+    def _drop_half(self) -> None:
+        """Keep the pieces that were used last."""
+        count = len(self.index)
+        kept = np.zeros(count, dtype=bool)
+        kept[np.argsort(self.used[:count], kind="stable")[count // 2:]] = True
+        sizes = np.diff(self.ends[:count + 1])
+        ids = self.ids[:self.ends[count]][np.repeat(kept, sizes)]
+        self.ids[:len(ids)] = ids
+        self.index = {piece: i for i, piece in enumerate(piece for piece, keep in zip(self.index, kept.tolist(), strict=True) if keep)}
+        self.ends[1:len(self.index) + 1] = np.cumsum(sizes[kept])
+        self.used[:len(self.index)] = self.used[:count][kept]
 
     def _add(self, pieces: list) -> None:
         count = len(self.index)
@@ -33,6 +43,7 @@ class PieceCache:
         ends = self.ends[count] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
         while count + len(pieces) + 1 > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+            self.used = np.concatenate([self.used, np.zeros_like(self.used)])
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
         self.ids[self.ends[count]:ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32)
@@ -52,7 +63,8 @@ class PieceCache:
 
     def _some(self, texts: list[str]) -> Iterable[np.ndarray]:
         if len(self.index) >= self.limit:
-            self.clear()
+            self._drop_half()
+        self.chunk += 1
         split = [self.split(text) for text in texts]
         counts = np.cumsum([0, *map(len, split)])
         pieces = [piece for part in split for piece in part]
@@ -61,6 +73,7 @@ class PieceCache:
         if len(new):
             self._add(list(dict.fromkeys(pieces[i] for i in new)))
             at[new] = [self.index[pieces[i]] for i in new]
+        self.used[at] = self.chunk
         del split, pieces
         starts = self.ends[at]
         sizes = self.ends[at + 1] - starts

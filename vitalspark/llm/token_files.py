@@ -75,7 +75,6 @@ def _write(folder: str, definition, end_id: int | None, width: str):
                     out.write(ids.astype(width).tobytes() + tail.tobytes())
                     total += len(ids) + len(tail)
                     ends.append(total)
-        _cache(definition.value).clear()
         for kind, values in (("offsets", np.array(ends, "<u8")), ("docs", np.array(keys, "<i8"))):
             with store.open_output_stream(f"{base}/{name}.{kind}") as out:
                 out.write(values.tobytes())
