@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vitalspark.operators import logistic, naive_bayes, svm, tree
 from vitalspark.operators.metrics import binary_metrics
@@ -147,41 +148,106 @@ def test_batched_runs_match_single_runs(spark):
     X = rng.normal(size=(40, 2))
     y = (X[:, 0] > 0).astype(int)
     df = _frame(spark, X, y, ["a", "b"])
-    from pyspark.sql import functions as F
     both = df.withColumn("run", F.explode(F.array(F.lit(0), F.lit(1))))
     batched = logistic.fit(both, ["a", "b"], by=["run"], masks={(1,): ["a"]}, max_updates=50)
-    alone = logistic.fit(df, ["a"], max_updates=50)[0]
+    alone = logistic.fit(df.withColumn("run", F.lit(0)), ["a"], by=["run"], max_updates=50)[0]
     assert np.allclose(batched[1].weights[[0, 1]], alone.weights, rtol=1e-12, atol=1e-15)
     assert batched[1].weights[2] == 0.0
     assert list(itertools.chain(*[f.keys.values() for f in batched])) == [0, 1]
 
 
-def test_distributed_and_single_task_descent_agree(spark, monkeypatch):
-    from vitalspark.operators import batched
+def plain_descent(X, y, updates, decay=-0.75, step=0.1, tol=1e-7):
+    """The update rule as a plain loop."""
+    phi = np.column_stack([np.ones(len(X)), X])
+    w = np.zeros(phi.shape[1])
+    for i in range(1, updates + 1):
+        change = step * (phi.T @ (1 / (1 + np.exp(-phi @ w)) - y) + decay * w) / len(y)
+        w = w - change
+        if np.linalg.norm(change) < tol:
+            break
+    return w, i
+
+
+@pytest.mark.parametrize(("width", "decay"), [(2, -0.75), (5, 0.0), (12, 3.0)])
+def test_descent_equals_plain_loop(spark, monkeypatch, width, decay):
+    from vitalspark.operators import training_rows
     rng = np.random.default_rng(8)
-    X = rng.normal(size=(300, 2))
+    X = rng.normal(size=(300, width))
     y = (X[:, 0] + rng.normal(size=300) > 0).astype(int)
-    df = _frame(spark, X, y, ["a", "b"]).repartition(4)
-    single = logistic.fit(df, ["a", "b"], max_updates=30)[0]
-    monkeypatch.setattr(batched, "ROWS_PER_PARTITION", 50)
-    spread = logistic.fit(df, ["a", "b"], max_updates=30, rows_per_block=40)[0]
-    assert spread.iterations == single.iterations == 30
-    assert np.allclose(spread.weights, single.weights, rtol=1e-12, atol=1e-15)
+    names = [f"f{i}" for i in range(width)]
+    df = _frame(spark, X, y, names)
+    monkeypatch.setattr(training_rows, "FEWEST_ROWS", 50)
+    found = logistic.fit(df.repartition(4), names, decay=decay, max_updates=2000, rows_per_block=40)[0]
+    weights, updates = plain_descent(X, y, 2000, decay)
+    assert found.iterations == updates and np.allclose(found.weights, weights, rtol=0, atol=1e-7)
 
 
-def test_svm_paths_agree(spark, monkeypatch):
-    from vitalspark.operators import batched
+def test_weights_do_not_depend_on_layout(spark, monkeypatch):
+    from vitalspark.operators import training_rows
+    rng = np.random.default_rng(3)
+    X = np.column_stack([rng.integers(20, 95, 200), rng.normal(size=200)])  # an unscaled age: the descent jumps about
+    y = (X[:, 1] + rng.normal(size=200) > 0).astype(int)
+    df = _frame(spark, X, y, ["age", "b"])
+    monkeypatch.setattr(training_rows, "FEWEST_ROWS", 30)
+    one, other = (logistic.fit(rows, ["age", "b"], max_updates=40)[0] for rows in (df.repartition(7), df.orderBy(F.desc("No")).coalesce(1)))
+    assert one.weights.tolist() == other.weights.tolist()
+
+
+def test_ridge_reaches_its_minimum(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    rng = np.random.default_rng(6)
+    X = rng.normal(size=(150, 3)) * [1, 10, 0.1]
+    y = (X[:, 0] > 0).astype(int)
+    df = _frame(spark, X, y, ["a", "b", "c"])
+    w = logistic.ridge(df, ["a", "b", "c"], penalty=2.0).weights
+    phi = np.column_stack([np.ones(150), X])
+    assert np.abs(phi.T @ (1 / (1 + np.exp(-phi @ w)) - y) + 2.0 * w).max() < 1e-7
+    # The same minimum by another solver. It ignores constant columns, so every other row is mirrored, which leaves its loss as it is.
+    sign = np.where(np.arange(150) % 2, 1, -1)
+    mirrored = _frame(spark, phi * sign[:, None], np.where(sign > 0, y, 1 - y), ["one", "a", "b", "c"])
+    ready = VectorAssembler(inputCols=["one", "a", "b", "c"], outputCol="x").transform(mirrored)
+    other = LogisticRegression(featuresCol="x", labelCol="Target", regParam=2.0 / 150, standardization=False, fitIntercept=False, tol=1e-12, maxIter=500)
+    assert np.allclose(other.fit(ready).coefficients.toArray(), w, atol=1e-4)
+    with pytest.raises(ValueError, match="penalty must be a number of 0 or more"):
+        logistic.ridge(df, ["a"], penalty=-1.0)
+
+
+@pytest.mark.parametrize(("setting", "message"), [({"regularization": 2}, "regularization must be 0 or 1"), ({"penalty": -1}, "penalty must be"),
+                                                  ({"learning_rate": 0}, "learning rate must be"), ({"max_updates": 0}, "at least one update")])
+def test_settings_out_of_range(setting, message):
+    with pytest.raises(ValueError, match=message):
+        logistic.Settings.of(**setting)
+
+
+def test_svm_does_not_depend_on_partitions(spark, monkeypatch):
+    from vitalspark.operators import training_rows
     rng = np.random.default_rng(12)
     X = rng.normal(size=(200, 2))
     y = (X[:, 0] + rng.normal(scale=0.8, size=200) > 0).astype(int)
     df = _frame(spark, X, y, ["a", "b"]).repartition(3)
     whole = svm.fit_runs(df, ["a", "b"])[0]
-    monkeypatch.setattr(batched, "ROWS_PER_PARTITION", 60)
+    monkeypatch.setattr(training_rows, "FEWEST_ROWS", 2)  # so many partitions that their results are added up in groups
     spread = svm.fit_runs(df, ["a", "b"], rows_per_block=50)[0]
     assert whole.converged and spread.converged
     assert np.allclose(whole.weights, spread.weights, rtol=1e-7, atol=1e-9)
 
 
+def test_grouped_fits_do_not_depend_on_the_row_bound(spark, monkeypatch):
+    from vitalspark.operators import batched
+    rng = np.random.default_rng(8)
+    X = rng.normal(size=(300, 2))
+    y = (X[:, 0] + rng.normal(size=300) > 0).astype(int)
+    df = _frame(spark, X, y, ["a", "b"]).withColumn("run", F.lit(0)).repartition(4)
+    single, svm_single = logistic.fit(df, ["a", "b"], by=["run"], max_updates=30)[0], svm.fit_runs(df, ["a", "b"], by=["run"])[0]
+    monkeypatch.setattr(batched, "ROWS_PER_PARTITION", 50)
+    spread = logistic.fit(df, ["a", "b"], by=["run"], max_updates=30, rows_per_block=40)[0]
+    assert spread.iterations == single.iterations == 30
+    assert np.allclose(spread.weights, single.weights, rtol=1e-12, atol=1e-15)
+    svm_spread = svm.fit_runs(df, ["a", "b"], by=["run"], rows_per_block=50)[0]
+    assert np.allclose(svm_single.weights, svm_spread.weights, rtol=1e-7, atol=1e-9)
+
+
 def test_tree_sliced_counts_agree(spark, monkeypatch):
     rng = np.random.default_rng(4)
     X = rng.integers(0, 9, size=(90, 2)).astype(float)

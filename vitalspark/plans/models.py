@@ -166,6 +166,20 @@ def score_roster_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return result.labels.withColumn("weights", F.array(*pairs))
 
 
+def score_roster_ridge_logistic(spark: SparkSession, folder: str, penalty: float = 1.0) -> DataFrame:
+    """Roster labels and probabilities from ridge logistic regression on the top 5 features, fitted to its minimum.
+
+    ``penalty`` shrinks all weights, the intercept included. The weights are written by feature, each with its sign.
+    """
+    inputs = scoring_inputs(spark, folder)
+    rows = stage(fx.complete_rows(inputs.training), "joint_training")
+    picked = select_k_best(mutual_information(rows, FEATURES), [5]).select("feature", "position").collect()
+    chosen = [r["feature"] for r in sorted(picked, key=lambda r: r["position"])]
+    fitted = logistic.ridge(rows, chosen, penalty=penalty)
+    stage(logistic.weights_frame(spark, [fitted]), "ridge_weights")
+    return logistic.predict(inputs.scoring, fitted, chosen).select("No", F.col("prediction").alias("Target"), "probability")
+
+
 def majority_vote_roster(spark: SparkSession, folder: str) -> DataFrame:
     """Roster labels by majority vote of naive Bayes, linear SVM and the depth-2 tree."""
     inputs = scoring_inputs(spark, folder)

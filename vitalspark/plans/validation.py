@@ -25,6 +25,7 @@ from vitalspark.operators.metrics import binary_metrics
 from vitalspark.operators.mutual_info import mutual_information
 from vitalspark.operators.selection import select_k_best
 from vitalspark.plans.preparation import complete_training_features, stage
+from vitalspark.plans.stored import stored_table
 
 K_VALUES = tuple(range(2, 11))
 REPEATS = 10
@@ -104,9 +105,14 @@ def split_selection(folds: Folds, ks: Sequence[int] = K_VALUES) -> DataFrame:
     return select_k_best(scores, ks, by=SPLIT).select(*SPLIT, "k", "feature", "position")
 
 
+def cohort_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The selection for the cohort's 50 splits, scored once and reused by all sweeps until the cohort tables change."""
+    return stored_table(spark, folder, "split_selection", ["cohort_info", "cohort_vitals"], lambda: split_selection(cohort_folds(spark, folder)))
+
+
 def split_feature_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The k best features on each split's training part, k from 2 to 10."""
-    return split_selection(cohort_folds(spark, folder))
+    return cohort_selection(spark, folder)
 
 
 # -- naive Bayes -----------------------------------------------------------------
@@ -144,7 +150,7 @@ def naive_bayes_sweep(folds: Folds, selection: DataFrame, features: Sequence[str
 def cv_naive_bayes_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes with per-split mutual-information selection, k from 2 to 10."""
     folds = cohort_folds(spark, folder)
-    return naive_bayes_sweep(folds, split_selection(folds))
+    return naive_bayes_sweep(folds, cohort_selection(spark, folder))
 
 
 # -- decision tree -----------------------------------------------------------------
@@ -160,14 +166,14 @@ def tree_sweep(folds: Folds, selection: DataFrame, features: Sequence[str] = FEA
 def cv_decision_tree_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Exact depth-2 tree with per-split selection, k from 2 to 10."""
     folds = cohort_folds(spark, folder)
-    return tree_sweep(folds, split_selection(folds))
+    return tree_sweep(folds, cohort_selection(spark, folder))
 
 
 # -- summaries -----------------------------------------------------------------------
 
 def sweeps(spark: SparkSession, folder: str) -> DataFrame:
     folds = cohort_folds(spark, folder)
-    selection = stage(split_selection(folds), "split_selection")
+    selection = cohort_selection(spark, folder)
     nb = naive_bayes_sweep(folds, selection).withColumn("model", F.lit("naive_bayes"))
     dt = tree_sweep(folds, selection).withColumn("model", F.lit("decision_tree"))
     return nb.unionByName(dt)
@@ -234,6 +240,40 @@ def cv_logistic_vital_means(spark: SparkSession, folder: str) -> DataFrame:
     return logistic_split_metrics(folds, cv_logistic_fits(folds))
 
 
+#: (learning rate, regularization, penalty) of the settings that are compared; the last two are out of range.
+LOGISTIC_SETTINGS = ((0.1, 0, 1.0), (0.1, 1, 1.0), (0.01, 0, 1.0), (0.01, 1, 1.0), (0.1, 2, 1.0), (0.1, 1, -1.0))
+
+
+def compare_settings(folds: Folds, grid: Sequence[tuple[float, int, float]], features: Sequence[str] = VITALS) -> DataFrame:
+    """Cross-validate logistic regression for each (learning rate, regularization, penalty).
+
+    One row for each setting, numbered from 1: valid, mean_accuracy and mean_f1 over all splits, and n_converged, the fits stopped
+    by the norm test. Settings out of range are listed but not run. ``folds_of`` sets repeats, folds and seed.
+    """
+    spark, train, tried, status = folds.rows.sparkSession, stage(folds.train(), "split_train"), None, []
+    for i, (rate, regularization, penalty) in enumerate(grid, 1):
+        try:
+            decay = logistic.Settings.of(rate, regularization, penalty).decay
+        except ValueError:
+            status.append((i, float(rate), regularization, float(penalty), False, None))
+            continue
+        fits = logistic.fit(train, features, by=SPLIT, step=rate, decay=decay)
+        status.append((i, float(rate), regularization, float(penalty), True, sum(f.converged for f in fits)))
+        found = logistic_split_metrics(folds, fits, features).select(F.lit(i).alias("setting"), "accuracy", "f1")
+        tried = found if tried is None else tried.union(found)
+    listed = spark.createDataFrame(status, "setting int, learning_rate double, regularization int, penalty double, valid boolean, n_converged long")
+    if tried is None:
+        return listed.select("*", *(F.lit(None).cast("double").alias(c) for c in ("mean_accuracy", "mean_f1")))
+    means = tried.groupBy("setting").agg(F.avg("accuracy").alias("mean_accuracy"), F.avg("f1").alias("mean_f1"))
+    return listed.join(means, "setting", "left").select(
+        "setting", "learning_rate", "regularization", "penalty", "valid", "mean_accuracy", "mean_f1", "n_converged")
+
+
+def compare_logistic_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of logistic regression on the vital means for several learning rates and penalties."""
+    return compare_settings(cohort_folds(spark, folder), LOGISTIC_SETTINGS)
+
+
 def weight_summary(spark: SparkSession, fits, features: Sequence[str]) -> DataFrame:
     """Mean weight of each feature over the fits that contain it, intercept excluded."""
     rows = [(t, float(w)) for f in fits for t, w in zip(f.terms, f.weights) if t != "intercept" and t in features]
@@ -279,7 +319,7 @@ def svm_sweep(folds: Folds, selection: DataFrame, features: Sequence[str] = FEAT
 def cv_svm_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Linear SVM with per-split selection, k from 2 to 10: accuracy, F1, confusion per split."""
     folds = cohort_folds(spark, folder)
-    selection = stage(split_selection(folds), "split_selection")
+    selection = cohort_selection(spark, folder)
     return svm_sweep(folds, selection)
 
 
@@ -290,7 +330,7 @@ def cv_logistic(spark: SparkSession, folder: str) -> DataFrame:
     convergence, and its weights as (term, weight) pairs.
     """
     folds = cohort_folds(spark, folder)
-    selection = stage(split_selection(folds), "split_selection")
+    selection = cohort_selection(spark, folder)
     masks = _masks(selection)
     fits = logistic.fit(_run_train(folds, K_VALUES), FEATURES, by=RUN, masks=masks)
     metrics = linear_sweep_metrics(folds, fits, FEATURES, extra="logistic")
@@ -329,7 +369,7 @@ def cv_logistic_weights_by_k(spark: SparkSession, folder: str) -> DataFrame:
     Age and the comorbidity code are z-scored first: gradient descent is unstable on their raw values.
     """
     folds = cohort_folds(spark, folder)
-    masks = _masks(stage(split_selection(folds), "split_selection"))
+    masks = _masks(cohort_selection(spark, folder))
     scaled = Folds(_standardized(folds.rows, ("Age", "Comorbidities")), folds.assignment)
     return weights_by_k(spark, logistic.fit(_run_train(scaled, K_VALUES), FEATURES, by=RUN, masks=masks), masks)
 
@@ -337,7 +377,7 @@ def cv_logistic_weights_by_k(spark: SparkSession, folder: str) -> DataFrame:
 def cv_compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes, linear SVM, depth-2 tree and their majority vote, per split and k."""
     folds = cohort_folds(spark, folder)
-    selection = stage(split_selection(folds), "split_selection")
+    selection = cohort_selection(spark, folder)
     test = folds.test()
     stats = naive_bayes.complement_statistics(folds.assigned(), FEATURES)
     runs = stats.join(F.broadcast(_selection_flags(selection, FEATURES)), SPLIT)
