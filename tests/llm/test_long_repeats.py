@@ -8,7 +8,7 @@ import pytest
 
 from vitalspark.llm.long_repeats import remove_long_repeats, repeat_digests
 
-SCHEMA = "doc_id long, text string, spans string, key int"
+SCHEMA = "doc_id long, text string, repeated string, span_key int"
 
 
 def expected(texts: list[str | None], least: int) -> list[tuple]:
@@ -22,7 +22,7 @@ def expected(texts: list[str | None], least: int) -> list[tuple]:
                 gone[i:i + least] = [True] * least
         spans = sum(g and (i == 0 or not gone[i - 1]) for i, g in enumerate(gone))
         left = bytes(b for b, g in zip(t, gone, strict=True) if not g)
-        out.append((len(t), sum(gone), spans, hashlib.sha256(left).hexdigest()))
+        out.append((len(t), sum(gone), spans, hashlib.sha256(left).hexdigest(), left.decode(errors="replace")))
     return out
 
 
@@ -48,6 +48,6 @@ def test_long_repeats(spark, least):
 def test_odd_rows(spark):
     rows = [(None, "x" * 50, "a", None), (None, "x" * 50, "b", None), (1, None, None, 2), (1, "short", None, 2)]
     found = remove_long_repeats(spark.createDataFrame(rows, SCHEMA), 40)
-    assert found.columns == ["doc_id", "text", "spans", "key"]
+    assert found.columns == ["doc_id", "text", "repeated", "span_key"]
     assert sorted(map(str, (r.text for r in found.collect()))) == ["", "", "None", "short"]
     assert remove_long_repeats(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -301,19 +301,20 @@ def remove_long_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
         return pa.array([None if not t.is_valid else _cut(t.as_py(), s.as_py())[0].decode(errors="replace")
                          for t, s in zip(texts, spans, strict=True)], pa.string())
 
-    return _with_spans(docs, least).withColumn("text", cut("text", "repeated")).select(*docs.columns)
+    whole = _with_spans(docs.select(F.struct(*docs.columns).alias("row"), "text"), least)
+    return whole.select(*(cut("text", "repeated").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def repeat_digests(docs: DataFrame, least: int = 400) -> DataFrame:
-    """Per row: doc_id, n_bytes, n_removed, n_spans and the SHA-256 of the bytes that are left."""
-    kinds = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string()}
+    """Per row: doc_id, n_bytes, n_removed, n_spans, the SHA-256 of the bytes that are left, and the text they make."""
+    kinds = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string(), "text": pa.string()}
 
-    @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string>")
+    @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string,text:string>")
     def digests(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
         for text, found in zip(texts, spans, strict=True):
             left, gone, size = _cut(text.as_py(), found.as_py())
-            rows.append((size, size - len(left), len(gone), hashlib.sha256(left).hexdigest()))
+            rows.append((size, size - len(left), len(gone), hashlib.sha256(left).hexdigest(), left.decode(errors="replace")))
         return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds.values())], names=list(kinds))
 
     return _with_spans(docs.select("doc_id", "text"), least).select("doc_id", digests("text", "repeated").alias("d")).select("doc_id", "d.*")
