@@ -34,9 +34,13 @@ def category_codes(rows: DataFrame, column: str = "Comorbidities") -> DataFrame:
 
 
 def encode_attributes(info: DataFrame, codes: DataFrame, column: str = "Comorbidities",
-                      flags: tuple[str, ...] = ("Antibiotics", "Bacteria")) -> DataFrame:
+                      flags: tuple[str, ...] = ("Antibiotics", "Bacteria"), keep_unknown: bool = False,
+                      missing_code: int | None = 0) -> DataFrame:
     """Replace the category column by its code and the flag columns by presence flags.
 
+    The dictionary should have every category. For one made from other rows, ``keep_unknown``
+    keeps rows whose category has no code, with a null, and ``missing_code`` is what missing cells get.
+
     Missing cells take code 0 without joining, so a column that is mostly empty
     does not pile its null keys into one join partition. Present cells join the
     dictionary on their exact text; adaptive execution broadcasts the dictionary
@@ -47,9 +51,9 @@ def encode_attributes(info: DataFrame, codes: DataFrame, column: str = "Comorbid
     present = (info.where(~missing)
                .join(codes.where(F.col("category").isNotNull())
                      .withColumnRenamed("category", "_category"),
-                     F.col(column) == F.col("_category"))
+                     F.col(column) == F.col("_category"), "left" if keep_unknown else "inner")
                .withColumn(column, F.col("code").cast("int")))
-    absent = info.where(missing).withColumn(column, F.lit(0).cast("int"))
+    absent = info.where(missing).withColumn(column, F.lit(missing_code).cast("int"))
     encoded = present.select(*cols).unionByName(absent.select(*cols))
     for flag in flags:
         encoded = encoded.withColumn(flag, presence_flag(F.col(flag)))

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalspark.functions.columns import sigmoid
+
 VAR_SMOOTHING = 1e-9
 _ONE = "_one"
 
@@ -93,14 +95,15 @@ def _log_joint(c: int, features: Sequence[str]) -> Column:
 
 
 def predict(rows: DataFrame, model: DataFrame, features: Sequence[str], by: Sequence[str] = (),
-            output: str = "prediction", join_on: Sequence[str] | None = None) -> DataFrame:
+            output: str = "prediction", join_on: Sequence[str] | None = None, probability: str | None = None) -> DataFrame:
     """Attach each row's run model and predict the class with the larger log posterior.
 
     Ties go to class 0; a class absent from training is never predicted, and a
     row with a missing selected feature gets a null prediction. The model table
     is broadcast: one row per run. With ``join_on`` (a subset of ``by``) every
     row is scored by all runs sharing those keys, and the other run columns
-    are kept in the output.
+    are kept in the output. ``probability`` names a further column for the
+    probability of class 1, null where the prediction is.
     """
     keep = [c for c in by if join_on is not None and c not in join_on]
     if by:
@@ -115,7 +118,11 @@ def predict(rows: DataFrame, model: DataFrame, features: Sequence[str], by: Sequ
     lowest = F.lit(float("-inf"))
     wins = F.coalesce(s1, lowest) > F.coalesce(s0, lowest)
     pred = F.when(missing, F.lit(None)).otherwise(wins.cast("int")).cast("int")
-    return joined.select(*rows.columns, *keep, pred.alias(output))
+    found = [pred.alias(output)]
+    if probability:
+        share = F.coalesce(sigmoid(s1 - s0), s1.isNotNull().cast("double"))
+        found.append(F.when(~missing, share).alias(probability))
+    return joined.select(*rows.columns, *keep, *found)
 
 
 def complement_statistics(assigned: DataFrame, features: Sequence[str], label: str = "Target",
