@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from vitalspark.llm.byte_bpe import count_tokens
-from vitalspark.llm.staging import staged
+from vitalspark.llm.staging import few_or_shuffled, staged
 
 _KEY_BITS = 31
 
@@ -120,8 +120,9 @@ def _counted(docs: DataFrame, ranks_file: str | None) -> Column:
 def mixed_documents(docs: DataFrame, max_epochs: float = 1.5, ranks_file: str | None = None) -> DataFrame:
     """The documents in the order of the mix, with their own columns and epoch, block and place.
 
-    Places are worked out from narrow rows: a digest of the whole row, its source and its tokens. Texts only move to meet
-    their places and into the order. Rows that are equal in every column get the same places, side by side.
+    Places are worked out from narrow rows: a digest of the whole row, its source and its tokens. Texts move into
+    the order and, where there are too many places to send to every task, once before that to meet them.
+    Rows that are equal in every column get the same places, side by side.
     Files may be read again in another order; in_mix_order restores it.
     """
     kept = [c for c in docs.columns if c not in ("epoch", "block", "place")]
@@ -129,7 +130,7 @@ def mixed_documents(docs: DataFrame, max_epochs: float = 1.5, ranks_file: str |
     rows = docs.select(key.alias("doc_id"), "source", _counted(docs, ranks_file).alias("tokens"))
     narrow = staged(rows.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("tokens").alias("tokens")), "token_counts")
     places = staged(mix_sources(narrow, F.col("tokens"), max_epochs).select(F.col("doc_id").alias("row_digest"), "epoch", "block", "place"), "mix_places")
-    moved = docs.select(F.struct(*kept).alias("row"), key.alias("digest")).join(places, F.col("digest") == F.col("row_digest"))
+    moved = docs.select(F.struct(*kept).alias("row"), key.alias("digest")).join(few_or_shuffled(places), F.col("digest") == F.col("row_digest"))
     return in_mix_order(moved.select("row.*", "epoch", "block", "place"))
 
 
