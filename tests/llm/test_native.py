@@ -28,6 +28,13 @@ def test_url_rules(spark):
     assert judge_urls(docs.limit(0)).count() == 0
 
 
+def test_url_columns_of_any_name(spark):
+    pages = spark.createDataFrame([("https://a.com/de/x", 1, "s", "p"), (None, 2, "t", None)], "url string, share int, says string, shape string")
+    found = judge_urls(pages)
+    assert found.columns == ["url", "share", "says", "shape", "host", "path", "rule", "template", "verdict"]
+    assert sorted((r.share, r.says, r["shape"], r.rule) for r in found.collect()) == [(1, "s", "p", "com/de/"), (2, "t", None, None)]
+
+
 def test_url_templates(spark):
     rules = (("a.net", "/spam/x", "block"), ("a.net", "/news/x", "allow"))
     urls = [f"http://a.net/{kind}/{mark}{i}" for kind in ("spam", "news") for mark in "xy" for i in range(60)]

@@ -84,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     Columns of the same names are replaced.
     """
     names = ["host", "path", "rule", "template", "verdict"]
-    rows = pages.select(*(c for c in pages.columns if c not in names), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    rows = pages.select(F.struct(*(c for c in pages.columns if c not in names)).alias("page"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     rule, says = fitting_rule(F.col("host"), F.col("path"), rules)
     def varies(s: Column) -> Column:
         return s.rlike("[0-9%]") | (F.length(s) > 32)
@@ -101,7 +101,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     judged = tree.select("host", "shape", "template").join(purity, ["host", "template"])
     return (rows.join(judged, ["host", "shape"], "left")
             .withColumn("verdict", F.coalesce("says", F.when(F.col("share") > most_blocked, "block").otherwise("allow")))
-            .select(*(c for c in rows.columns if c not in (*names, "says", "shape")), *names))
+            .select("page.*", *names))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
