@@ -1,9 +1,10 @@
 """URL verdicts and licence notices."""
 
+import random
 import re
 
 from vitalspark.llm.license_scan import TEMPLATES, document_licenses, find_licenses
-from vitalspark.llm.url_filter import RULES, judge_urls
+from vitalspark.llm.url_filter import RULES, judge_urls, path_templates
 
 
 def parsed(url):
@@ -51,6 +52,60 @@ def test_branches_without_labels_stay_apart(spark):
     assert not labelled & {r.template for r in found if not r.rule}
 
 
+def test_host_without_rules_gets_both_verdicts(spark):
+    urls = [f"http://{host}/{part}/x/y/z/{i}" for host in ("a.com", "b.com", "new.net") for part in ("de", "fr", "en") for i in range(30)]
+    found = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).where("host = 'new.net'").collect()
+    assert {(r.path.split("/")[1], r.template[:4], r.verdict) for r in found} == {("de", "*/de", "block"), ("fr", "*/fr", "allow"), ("en", "*/en", "allow")}
+
+
+def plain_templates(paths, least_pages=20, deviation=3.0):
+    """Template of each shape of one host: a recursive tree over {shape: (n, labelled, blocked)}."""
+    found = {}
+
+    def total(shapes):
+        return [sum(paths[s][i] for s in shapes) for i in range(3)]
+
+    def descend(shapes, level, name):
+        n, labelled, blocked = total(shapes)
+        divided = labelled and (labelled < n or 0 < blocked < labelled)
+        steps, children = {}, {}
+        for shape in shapes:
+            if len(shape) <= level:
+                found[shape] = name
+            elif divided:
+                steps.setdefault(shape[level], []).append(shape)
+            else:
+                found[shape] = name + "/*"
+        for step, below in steps.items():
+            pages, known, bad = total(below)
+            share = blocked / labelled
+            apart = (bad - known * share) ** 2 > deviation ** 2 * known * max(share * (1 - share), 0.01)
+            own = (step if step != "*" else "?") if not known else step if pages >= least_pages and apart else "*"
+            children.setdefault(own, []).extend(below)
+        for own, below in children.items():
+            descend(below, level + 1, f"{name}/{own}")
+
+    descend(list(paths), 0, "")
+    return found
+
+
+def test_templates_equal_a_plain_tree(spark):
+    draw = random.Random(5)
+    hosts = {}
+    for host in "abcd":
+        for _ in range(150):
+            shape = tuple(draw.choice("uvw*") for _ in range(draw.randrange(8)))
+            n = draw.randrange(1, 40)
+            labelled = draw.choice((0, n, n // 2))
+            blocked = draw.choice((0, labelled, labelled // 3)) if shape[:1] != ("u",) else labelled
+            hosts.setdefault(host, {})[shape] = (n, labelled, blocked)
+    rows = [(host, list(shape), *counts) for host, paths in hosts.items() for shape, counts in paths.items()]
+    tree = path_templates(spark.createDataFrame(rows, "host string, shape array<string>, n long, labelled long, blocked long")).collect()
+    assert len(tree) == len(rows)
+    expected = {host: plain_templates(paths) for host, paths in hosts.items()}
+    assert all(r.template == expected[r.host][tuple(r["shape"])] for r in tree)
+
+
 def test_licenses(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     found = {(r.doc_id, r.line): r.family for r in document_licenses(spark, folder).where("confirmed").collect()}
