@@ -26,14 +26,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return good_documents(spark, docs, folder)
 
 
+def _numbered(docs: DataFrame, key: str) -> DataFrame:
+    """Add a unique number to every row, made of its file's number and its place in the file.
+
+    It stays the same however often the rows are read, so documents that lie in files are not written again to
+    fix it. Documents that are not just read from files are written first.
+    """
+    if not docs._jdf.queryExecution().analyzed().children().isEmpty() or not docs.inputFiles():
+        docs = staged(docs, "documents")
+    place = docs.metadataColumn("_metadata")
+    files = staged(docs.select(place["file_path"].alias(f"{key}_file")).distinct().coalesce(1)
+                   .withColumn(f"{key}_number", F.monotonically_increasing_id()), "document_files")
+    rows = docs.select("*", place["file_path"].alias(f"{key}_file"), place["row_index"].alias(f"{key}_row"))
+    return rows.join(F.broadcast(files), f"{key}_file").select(
+        *docs.columns, (F.shiftleft(f"{key}_number", 36) + F.col(f"{key}_row")).alias(key))
+
+
 def _one_of_each(docs: DataFrame, groups_of: Callable[[DataFrame], DataFrame], survivor: Callable[[Column, Column], Column]) -> DataFrame:
     """Keep one row of each group.
 
-    Rows are told apart by a stored key of their own, since a doc_id may be missing or occur more than once. ``groups_of``
+    Rows are told apart by a number of their own, since a doc_id may be missing or occur more than once. ``groups_of``
     gets rows with that key as ``doc_id`` and returns them with a ``group``; ``survivor`` chooses a key by doc_id and key.
     """
     key = next(f"row_key{'_' * i}" for i in range(len(docs.columns) + 1) if f"row_key{'_' * i}" not in docs.columns)
-    keyed = staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed_documents")
+    keyed = _numbered(docs, key)
     groups = groups_of(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "group")
     members = staged(groups.join(keyed.select(key, "doc_id"), key), "group_members")
     kept = members.groupBy("group").agg(survivor(F.col("doc_id"), F.col(key)).alias(key)).select(key)
