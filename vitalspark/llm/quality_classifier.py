@@ -128,6 +128,8 @@ def quality_score(text, model: NeighbourVote, spark: SparkSession):
     def score(texts: pa.Array) -> pa.Array:
         found = [shared.value.score(np.stack([term_counts(t.as_py()) for t in texts[i:i + BLOCK]]))
                  for i in range(0, len(texts), BLOCK)]
+        del texts
+        pa.default_memory_pool().release_unused()
         return pa.array(np.concatenate([np.empty(0), *found]))
 
     return score(text)

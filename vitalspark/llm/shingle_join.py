@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.components import connected_components
-from vitalspark.llm.staging import few_or_shuffled, shuffle_partitions, staged
+from vitalspark.llm.staging import few_or_shuffled, released, shuffle_partitions, staged
 
 COUNTERS = 1 << 18
 SLICES = 64
@@ -74,7 +74,7 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents have the shingles of each counter; a table of fixed size."""
     def count(batches):
         counters = np.zeros(COUNTERS, dtype=np.int64)
-        for _, shingles in _texts(batches, words):
+        for _, shingles in _texts(released(batches), words):
             np.add.at(counters, shingles & np.uint64(COUNTERS - 1), 1)
         if counters.any():
             yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(
@@ -119,7 +119,7 @@ def _postings(frequencies, parts: int, words: int, percent: int):
             names=["part", "entries", "doc_ids", "sets", "sizes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             keys, sets, sizes, entries, seen = [], [], [], [], set()
             for key, shingles in _texts([batch], words):
                 size, name = len(shingles), _set_id(shingles)
@@ -187,14 +187,13 @@ def _contents(sets: DataFrame, docs: DataFrame, members: DataFrame, words: int)
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("key")), "chosen"))
 
     def shingles(batches):
-        for some in (batch.slice(i, 500) for batch in batches for i in range(0, batch.num_rows, 500)):
+        for some in (batch.slice(i, 500) for batch in released(batches) for i in range(0, batch.num_rows, 500)):
             rows = [(name.as_py(), shingle_set(text.as_py(), words)) for name, text in zip(some["set"], some["text"], strict=True)]
             rows = [(name, s) for name, s in rows if len(s) and _set_id(s) == name]
             yield pa.RecordBatch.from_arrays([
                 pa.array([name for name, _ in rows], pa.int64()), pa.array([len(s) for _, s in rows], pa.int64()),
                 pa.array([_parities(s) for _, s in rows], pa.list_(pa.int64())),
                 pa.array([s.view(np.int64) for _, s in rows], pa.list_(pa.int64()))], names=["set", "size", "parities", "shingles"])
-        pa.default_memory_pool().release_unused()
 
     return staged(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("key"))).select("set", "text")
                   .mapInArrow(shingles, "set long, size long, parities array<long>, shingles array<long>"), "candidate_sets")

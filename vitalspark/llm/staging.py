@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +26,11 @@ def shuffle_partitions(df: DataFrame) -> int:
 def few_or_shuffled(keys: DataFrame, most: int = 1_000_000) -> DataFrame:
     """A written table of keys to select rows with: sent to every task if it has ``most`` rows or fewer, else joined by a shuffle."""
     return F.broadcast(keys) if keys.count() <= most else keys
+
+
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand on record batches and give the memory of those done back to the system, which a reused worker would else keep."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
