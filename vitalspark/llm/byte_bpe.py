@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.pieces import PieceCache
+from vitalspark.llm.staging import released
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -179,7 +180,7 @@ def encode_digests(text, ranks_file: str, spark: SparkSession):
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load_ranks(ranks.value)
         kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
-        for texts in batches:
+        for texts in released(batches):
             found = [(len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest())
                      for ids in bpe.encode(t.as_py() or "" for t in texts)]
             yield pa.StructArray.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(kinds.values())], names=list(kinds))
@@ -195,7 +196,7 @@ def count_tokens(text, ranks_file: str, spark: SparkSession):
     @F.arrow_udf("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _counter(ranks.value)
-        for texts in batches:
+        for texts in released(batches):
             yield pa.array([max(1, len(encoding.encode_ordinary(t.as_py() or ""))) for t in texts], pa.int64())
 
     return counts(text)
@@ -213,7 +214,7 @@ def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load_ranks(ranks.value)
-        for texts in batches:
+        for texts in released(batches):
             ids = list(bpe.encode(t.as_py() or "" for t in texts))
             flat = np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(flat))

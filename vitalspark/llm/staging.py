@@ -28,8 +28,8 @@ def few_or_shuffled(keys: DataFrame, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= most else keys
 
 
-def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hand on record batches and give the memory of those done back to the system, which a reused worker would else keep."""
+def released[T: (pa.RecordBatch, pa.Array)](batches: Iterator[T]) -> Iterator[T]:
+    """Hand on Arrow batches and give the memory of those done back to the system, which a reused worker would else keep."""
     for batch in batches:
         yield batch
         del batch
