@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import sentencepiece
 from tokenizers import Tokenizer
 
-from vitalspark.llm.token_alignment import align_tokens
+from vitalspark.llm.token_alignment import _BLOCKS, _blocks, align_tokens
 
 SCHEMA = "doc_id long, text string, n_a string, block int"
 
@@ -66,3 +66,17 @@ def test_alignment_equals_direct_comparison(spark):
     assert sorted((str(r.doc_id), r.n_links, r.count_sum) for r in align_tokens(odd, *files).collect()) == [
         ("3", 1, 3), ("3", 1, 3), ("4", 0, 0), ("None", 1, 3)]
     assert align_tokens(table.limit(0), *files).count() == 0
+
+
+def test_no_row_holds_more_than_one_document(spark):
+    texts = [f"word{i} and some more words {i * 7}" for i in range(200)]
+    table = spark.createDataFrame([(i, t, "c", 0) for i, t in enumerate(texts)], SCHEMA).select("doc_id", "text").coalesce(1)
+    files = []
+    for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(spark.sparkContext.broadcast(file.read()))
+    rows = table.mapInArrow(_blocks(*files), _BLOCKS).collect()
+    assert sorted(r.doc_id for r in rows if r.pair is None) == list(range(200))
+    assert max(len(value) for r in rows for value in r if isinstance(value, list)) < 50
+    holders = {r["at"]: r.holders for r in rows if r.pair is not None}
+    assert sum(holders.values()) == sum(len(r.codes) for r in rows if r.pair is None)

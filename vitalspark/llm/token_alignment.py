@@ -8,8 +8,9 @@ holds a pointer into each array for every stretch of a document. Each step emits
 then moves on the pointers of the tokens that end first and drops the stretches that are done. Documents start in many stretches of equal
 length, so a long one takes no more steps than a short one.
 
-To count in how many documents a pair of ids is linked, documents are written in blocks, each with the list of its pairs. Only those lists
-are exchanged: pairs are added up over blocks, and each block gets back the counts of its own.
+To count in how many documents a pair of ids is linked, documents are written in blocks, followed by the pairs of each block. Pairs are
+added up over blocks, and each block gets back the counts of its own. Documents and pairs are rows of their own, and a task holds one block at
+a time, so the memory that it takes does not depend on the number of documents.
 """
 
 from __future__ import annotations
@@ -22,20 +23,24 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.byte_bpe import PATTERN
-from vitalspark.llm.staging import shuffle_partitions, staged
+from vitalspark.llm.staging import released, shuffle_partitions, staged
 
 STRETCH = 128
 CHUNK_CHARS = 1 << 20
 BLOCK_PAIRS = 1 << 20
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
-_BLOCKS = ("block long, pairs array<long>, holders array<int>, doc_ids array<long>, " + ", ".join(f"{c} array<long>" for c in _COUNTS)
-           + ", digests array<string>, sizes array<int>, codes array<int>, times array<int>")
+SENT_ROWS = 1 << 16
+#: Rows of documents have no pair, and rows of pairs no document.
+_BLOCKS = ("block long, doc_id long, " + ", ".join(f"{c} long" for c in _COUNTS)
+           + ", groups_sha256 string, codes array<int>, times array<int>, at int, pair long, holders int")
+_ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
 class TokenizerPair:
@@ -114,24 +119,34 @@ def _aligned(texts: list[str | None], pair: TokenizerPair) -> tuple[list[np.ndar
 
 
 def _blocks(ranks, model):
-    """Align documents and write them in blocks with their pairs of ids."""
-    def packed(block: int, parts: list[tuple]) -> pa.RecordBatch:
+    """Align documents and write them in blocks, each followed by its pairs of ids."""
+    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), *((c, pa.int64()) for c in _COUNTS), ("groups_sha256", pa.string()),
+                        ("codes", pa.list_(pa.int32())), ("times", pa.list_(pa.int32())), ("at", pa.int32()), ("pair", pa.int64()), ("holders", pa.int32())])
+
+    def rows(block: int, size: int, **columns) -> Iterator[pa.RecordBatch]:
+        for start in range(0, size, SENT_ROWS):
+            n = min(SENT_ROWS, size - start)
+            some = {name: column[start:start + n] for name, column in columns.items()} | {"block": np.full(n, block)}
+            yield pa.RecordBatch.from_arrays([pa.array(some[f.name], f.type) if f.name in some else pa.nulls(n, f.type) for f in schema], schema=schema)
+
+    def packed(block: int, parts: list[tuple]) -> Iterator[pa.RecordBatch]:
         doc_ids, counts, digests, sizes, pairs, times = zip(*parts, strict=True)
         found, codes, holders = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
         order = np.argsort(-holders, kind="stable")  # small codes for frequent pairs are stored in fewer bits
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        row = [[block], [found[order]], [holders[order]], [pa.concat_arrays(doc_ids)], *([np.concatenate(c)] for c in zip(*counts, strict=True)),
-               [[d for some in digests for d in some]], [np.concatenate(sizes)], [place[codes]], [np.concatenate(times)]]
-        kinds = [pa.int64(), *map(pa.list_, (pa.int64(), pa.int32(), *[pa.int64()] * 5, pa.string(), *[pa.int32()] * 3))]
-        return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(row, kinds, strict=True)], names=[c.split()[0] for c in _BLOCKS.split(", ")])
+        ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
+        lists = {name: pa.ListArray.from_arrays(ends, pa.array(v, pa.int32())) for name, v in (("codes", place[codes]), ("times", np.concatenate(times)))}
+        yield from rows(block, len(ends) - 1, doc_id=pa.concat_arrays(doc_ids), groups_sha256=[d for some in digests for d in some], **lists,
+                        **{name: np.concatenate(c) for name, c in zip(_COUNTS, zip(*counts, strict=True), strict=True)})
+        yield from rows(block, len(found), at=np.arange(len(found)), pair=found[order], holders=holders[order])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         block, held, size = TaskContext.get().partitionId() << 33, [], 0
         tokenizers = _tokenizers(ranks.value, model.value)
-        for batch in batches:
+        for batch in released(batches):
             texts, start, chars = [], 0, 0
             for at, text in enumerate(batch["text"], 1):
                 texts.append(text.as_py())
@@ -143,24 +158,23 @@ def _blocks(ranks, model):
                 size += len(pairs)
                 texts, start, chars = [], at, 0
                 if size >= BLOCK_PAIRS:
-                    yield packed(block, held)
+                    yield from packed(block, held)
                     block, held, size = block + 1, [], 0
         if held:
-            yield packed(block, held)
+            yield from packed(block, held)
     return run
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of documents from blocks and the counts of their pairs; an answer is twice the count, plus one if no other pair of its A id has more."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            value = {name: batch[name][row].values for name in batch.schema.names if name != "block"}
-            answers = value["answers"].to_numpy()[value["codes"].to_numpy()]
-            times = value["times"].to_numpy().astype(np.int64)
-            ends = np.concatenate([[0], np.cumsum(value["sizes"].to_numpy())])
-            sums = [np.diff(np.concatenate([[0], np.cumsum(times * x)])[ends]) for x in (answers & 1, answers >> 1)]
-            yield pa.RecordBatch.from_arrays([value["doc_ids"], *(value[c] for c in _COUNTS), *map(pa.array, sums), value["digests"]],
-                                             names=["doc_id", *_COUNTS, "n_best", "count_sum", "groups_sha256"])
+def _summed(docs: pa.Table, told: pa.Table) -> pa.Table:
+    """Documents of a block with the counts of its pairs; an answer is twice the count, plus one if no other pair of its A id has more."""
+    answers = np.zeros(told.num_rows, np.int64)
+    answers[told["at"].to_numpy()] = told["answer"].to_numpy()
+    answers = answers[pc.list_flatten(docs["codes"]).to_numpy()]
+    times = pc.list_flatten(docs["times"]).to_numpy().astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(docs["codes"]).to_numpy())]).astype(np.int64)
+    n_best, count_sum = (np.diff(np.concatenate([[0], np.cumsum(times * x)])[ends]) for x in (answers & 1, answers >> 1))
+    return pa.table({"doc_id": docs["doc_id"], **{c: docs[c] for c in _COUNTS}, "n_best": n_best, "count_sum": count_sum,
+                     "groups_sha256": docs["groups_sha256"]})
 
 
 def align_tokens(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
@@ -180,17 +194,14 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame
     size_b = TokenizerPair(*files).b.get_piece_size()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = staged(docs.mapInArrow(_blocks(*map(context.broadcast, files)), _BLOCKS), "aligned_blocks")
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("at", "entry")).select(
-        "block", "at", F.col("entry.pairs").alias("pair"), F.col("entry.holders").alias("holders"))
+    listed, aligned = blocks.where("pair IS NOT NULL").select("block", "at", "pair", "holders"), blocks.where("pair IS NULL").drop("at", "pair", "holders")
     counts = staged(listed.groupBy("pair").agg(F.sum("holders").alias("n")), "pair_counts").withColumn("id_a", F.floor(F.col("pair") / size_b))
     most = counts.groupBy("id_a").agg(F.max("n").alias("most"))  # one row for each token of A at most
     answers = counts.join(F.broadcast(most), "id_a").select("pair", (2 * F.col("n") + (F.col("n") == F.col("most")).cast("long")).alias("answer"))
-    parts = max(shuffle_partitions(docs), blocks.count() // 4)
-    told = (listed.select("block", "at", "pair").join(answers, "pair").select("block", "at", "answer").repartition(parts, "block").groupBy("block")
-            .agg(F.sort_array(F.collect_list(F.struct("at", "answer")))["answer"].alias("answers")))
-    rest = blocks.drop("pairs", "holders").repartition(parts, "block").join(told, "block", "left").withColumn(
-        "answers", F.coalesce("answers", F.array().cast("array<long>")))
-    return rest.mapInArrow(_summed, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    told = listed.join(answers, "pair").select(F.col("block").alias("told"), "at", "answer")
+    parts = max(shuffle_partitions(docs), aligned.select("block").distinct().count())
+    return (aligned.repartition(parts, "block").groupBy("block").cogroup(told.repartition(parts, "told").groupBy("told"))
+            .applyInArrow(_summed, _ALIGNED))
 
 
 def document_alignment(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
