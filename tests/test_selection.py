@@ -96,3 +96,23 @@ def test_sliced_and_window_mutual_information_agree(spark, monkeypatch):
     sliced = {r["feature"]: r["score"] for r in mutual_information(df, ["a", "b"]).collect()}
     assert window.keys() == sliced.keys()
     assert all(math.isclose(window[f], sliced[f], abs_tol=1e-12) for f in window)
+
+
+def test_splits_are_scored_from_one_copy_of_the_rows(spark, monkeypatch):
+    from vitalspark.operators import mutual_info
+    from vitalspark.plans.validation import Folds, split_scores
+    rng = np.random.default_rng(5)
+    rows = [(int(k), int(t), float(a), float(b)) for k, t, a, b in
+            zip(rng.choice(10**8, 60, replace=False), rng.integers(0, 2, 60), rng.normal(size=60), rng.integers(0, 3, 60))]
+    df = spark.createDataFrame(rows, "No long, Target int, a double, b double")
+    folds = Folds(df, stratified_folds(df, repeats=2))
+    held = {(r["repeat"], r["No"]): r["fold"] for r in folds.assignment.collect()}
+    got = {(r["repeat"], r["fold"], r["feature"]): r["score"] for r in split_scores(folds, ["a", "b"]).collect()}
+    assert len(got) == 20
+    for (repeat, fold, name), score in got.items():
+        keys, y, *xs = zip(*[r for r in rows if held[repeat, r[0]] != fold])
+        assert math.isclose(score, _mi_reference(keys, xs["ab".index(name)], y, name), abs_tol=1e-9)
+    assert folds.tagged().count() == 60
+    monkeypatch.setattr(mutual_info, "WINDOW_ROWS_BOUND", 0)
+    sliced = {(r["repeat"], r["fold"], r["feature"]): r["score"] for r in split_scores(folds, ["a"]).collect()}
+    assert len(sliced) == 10 and all(math.isclose(got[k], v, abs_tol=1e-12) for k, v in sliced.items())
