@@ -116,3 +116,19 @@ def test_splits_are_scored_from_one_copy_of_the_rows(spark, monkeypatch):
     monkeypatch.setattr(mutual_info, "WINDOW_ROWS_BOUND", 0)
     sliced = {(r["repeat"], r["fold"], r["feature"]): r["score"] for r in split_scores(folds, ["a"]).collect()}
     assert len(sliced) == 10 and all(math.isclose(got[k], v, abs_tol=1e-12) for k, v in sliced.items())
+
+
+def test_rows_of_one_key_share_their_counts(spark):
+    rows = [(k, i % 2, float(i * i % 17) + 20 * (i % 2)) for i, k in enumerate([1, 2, 3, 4, 5, 6, 7, 8, 1, 2, None, None])]
+    df = spark.createDataFrame(rows, "No long, Target int, a double")
+    x = np.array([r[2] for r in rows])
+    v = [int(round(z * 1e6)) * (1 << 28) + int(hashlib.md5(":".join(["0", "a"] + [str(k)] * (k is not None)).encode()).hexdigest()[:7], 16)
+         for z, (k, *_) in zip((x - x.mean()) / x.std(), rows)]
+    counts = {}
+    for i, (k, y, _) in enumerate(rows):
+        d = sorted(abs(v[i] - v[j]) for j in range(12) if j != i and rows[j][1] == y)[2]
+        # A copy with the same value has no distance; the row itself then doesn't count either.
+        counts[k] = counts.get(k, 0) + sum(abs(v[i] - w) < d for w in v)
+    mean = np.mean([digamma_scalar(max(counts[k], 1)) for k, *_ in rows if k is not None])
+    expected = max(0.0, digamma_scalar(12) + digamma_scalar(3) - digamma_scalar(6) - mean)
+    assert expected > 0.1 and math.isclose(mutual_information(df, ["a"]).first()["score"], expected, abs_tol=1e-9)
