@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
 from vitalspark.operators import naive_bayes, tree
 from vitalspark.operators.folds import split_rows, stratified_folds
+from vitalspark.plans.validation import folds_of
 
 NAMES = ["a", "b", "c"]
 
@@ -42,3 +45,21 @@ def test_batched_trees_equal_single_fits(spark):
         alone = tree.fit(rows, feats).collect()
         mine = batched.where(F.col("k") == k).drop("split", "k").collect()
         same_rows([tuple(r) for r in mine], [tuple(r) for r in alone])
+
+
+def test_folds_are_kept_with_the_rows(spark):
+    rows = _rows(spark)
+    folds = folds_of(rows.withColumnRenamed("a", "x"), repeats=3)
+    held = sorted(map(tuple, folds.assignment.select("repeat", "No", "fold").collect()))
+    for r in range(3):
+        for y in (0, 1):
+            keys = [row["No"] for row in rows.where(F.col("Target") == y).collect()]
+            keys.sort(key=lambda k: (hashlib.md5(f"0:{r}:{k}".encode()).hexdigest(), k))
+            assert {(r, k, i % 5) for i, k in enumerate(keys)} <= set(held)
+    assert len(held) == 450 and held == sorted(map(tuple, folds.test().select("repeat", "No", "fold").collect()))
+    train = {(x["repeat"], x["fold"], x["No"]) for x in folds.train().collect()}
+    assert train == {(r, f, k) for r, k, h in held for f in range(5) if f != h}
+    # Neither held-out nor training rows are joined or sent between tasks again.
+    for frame in (folds.test(), folds.train()):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Join" not in plan
