@@ -58,3 +58,24 @@ def test_stream_survives_empty_start_and_restart(spark):
     same_rows(got, want)
     late = {(r["No"], r["delay_minutes"]) for r in jobs.read_late_readings(spark, f"{work}/late").collect()}
     assert late == {(2, 49 * 60), (1, 69 * 60)}
+
+
+def test_versions_and_hours_add_up_over_batches_without_state(spark):
+    work = fresh_path(spark, "test_stream")
+    for row in ROWS:
+        _frame(spark, [row]).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+
+    def readings():
+        return spark.readStream.schema(VITALS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work}/landing")
+
+    upserts, aside = jobs.start_vitals_upsert(readings(), f"{work}/versions", f"{work}/c1", f"{work}/aside", f"{work}/c2")
+    hourly = jobs.start_hourly(readings(), f"{work}/hours", f"{work}/c3")
+    for query in (upserts, aside, hourly):
+        query.awaitTermination()
+        assert len(query.recentProgress) >= len(ROWS)
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+    found = {(r["No"], r["taken_at"].hour): (r["received_at"].day, r["T"], r["R"], r["n_versions"])
+             for r in jobs.read_vitals_upsert(spark, f"{work}/versions").collect()}
+    assert found == {(1, 10): (1, 36.5, 16.0, 1), (1, 11): (4, 37.5, None, 2), (2, 12): (3, 38.0, 20.0, 1), (3, 9): (2, None, 18.0, 1)}
+    hours = {r["hour"].hour: (r["n_readings"], r["n_patients"], r["mean_T"], r["mean_P"]) for r in jobs.read_hourly(spark, f"{work}/hours").collect()}
+    assert hours == {10: (1, 1, 36.5, 80.0), 11: (1, 1, 37.5, 90.0), 9: (1, 1, None, 75.0)}

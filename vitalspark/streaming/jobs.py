@@ -74,18 +74,24 @@ def read_patient_means(spark: SparkSession, table: str) -> DataFrame:
 
 # -- latest version per (patient, chart time) ------------------------------------------
 
+def _winners(versions: DataFrame) -> DataFrame:
+    """For each (No, taken_at), the version with the greatest received_at and how many versions there were in all."""
+    return versions.groupBy("No", "taken_at").agg(
+        F.max_by(F.struct(*VITALS, "received_at"), "received_at").alias("w"), F.sum("n_versions").alias("n_versions")).select(
+        "No", "taken_at", *[F.col(f"w.{v}").alias(v) for v in VITALS], F.col("w.received_at").alias("received_at"), "n_versions")
+
+
 def start_vitals_upsert(readings: DataFrame, table: str, checkpoint: str, quarantine: str,
                         quarantine_checkpoint: str) -> list[StreamingQuery]:
-    """Keep one row per (No, taken_at): the version with the greatest received_at wins."""
+    """Keep one row per (No, taken_at): the version with the greatest received_at wins.
+
+    Each batch writes its own winners and counts, which are merged when the table is read. So no state grows
+    with the readings of all time.
+    """
     log = KeyedLog(table, ["No", "taken_at"])
-    keyed = readings.where(F.col("No").isNotNull())
-    cleaned = keyed.select("No", "taken_at", "received_at", *[nan_to_null(F.col(v)).alias(v) for v in VITALS])
-    winners = cleaned.groupBy("No", "taken_at").agg(
-        F.max_by(F.struct(*VITALS, "received_at"), "received_at").alias("w"),
-        F.count(F.lit(1)).alias("n_versions"))
-    flat = winners.select("No", "taken_at", *[F.col(f"w.{v}").alias(v) for v in VITALS],
-                          F.col("w.received_at").alias("received_at"), "n_versions")
-    main = _start(flat, log.upsert, checkpoint)
+    cleaned = readings.where(F.col("No").isNotNull()).select(
+        "No", "taken_at", *[nan_to_null(F.col(v)).alias(v) for v in VITALS], "received_at", F.lit(1).cast("long").alias("n_versions"))
+    main = _start(cleaned, lambda batch, batch_id: log.upsert(_winners(batch), batch_id), checkpoint, mode="append")
     aside = (readings.where(F.col("No").isNull()).writeStream.format("parquet")
              .option("path", quarantine).option("checkpointLocation", quarantine_checkpoint)
              .trigger(availableNow=True).start())
@@ -93,7 +99,7 @@ def start_vitals_upsert(readings: DataFrame, table: str, checkpoint: str, quaran
 
 
 def read_vitals_upsert(spark: SparkSession, table: str) -> DataFrame:
-    return KeyedLog(table, ["No", "taken_at"]).read(spark, _schema(spark, UPSERT_SCHEMA))
+    return _winners(KeyedLog(table, ["No", "taken_at"]).versions(spark, _schema(spark, UPSERT_SCHEMA)))
 
 
 # -- hourly ward summary -------------------------------------------------------------------
@@ -103,25 +109,29 @@ def start_hourly(readings: DataFrame, table: str, checkpoint: str) -> StreamingQ
 
     A reading counts only when it arrives at most 24 hours after its hour ends;
     the rule is applied to ``received_at`` so it is the same however rows are
-    batched. The watermark (25 hours behind the latest chart time) then only
-    lets Spark drop the state of hours that can no longer change.
+    batched. Each batch writes its own counts and sums, which add up when the
+    table is read, so no state is kept for hours that can still change.
     """
     log = KeyedLog(table, ["hour", "No"])
     hour = utc_hour_start(F.col("taken_at"))
     deadline = F.unix_micros(hour) + F.lit((HOUR_SECONDS + LATE_AFTER_SECONDS) * 1_000_000)
     counted = (readings.where(F.col("No").isNotNull())
                .withColumn("hour", hour)
-               .where(F.unix_micros(F.col("received_at")) <= deadline)
-               .withWatermark("taken_at", "25 hours"))
-    per_patient = counted.groupBy("hour", "No").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count(nan_to_null(F.col("T"))).alias("n_T"), F.sum(nan_to_null(F.col("T"))).alias("sum_T"),
-        F.count(nan_to_null(F.col("P"))).alias("n_P"), F.sum(nan_to_null(F.col("P"))).alias("sum_P"))
-    return _start(per_patient, log.upsert, checkpoint)
+               .where(F.unix_micros(F.col("received_at")) <= deadline))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        log.upsert(batch.groupBy("hour", "No").agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count(nan_to_null(F.col("T"))).alias("n_T"), F.sum(nan_to_null(F.col("T"))).alias("sum_T"),
+            F.count(nan_to_null(F.col("P"))).alias("n_P"), F.sum(nan_to_null(F.col("P"))).alias("sum_P")), batch_id)
+
+    return _start(counted, add, checkpoint, mode="append")
 
 
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
-    per_patient = KeyedLog(table, ["hour", "No"]).read(spark, _schema(spark, HOURLY_SCHEMA))
+    sums = ("n_readings", "n_T", "sum_T", "n_P", "sum_P")
+    per_patient = (KeyedLog(table, ["hour", "No"]).versions(spark, _schema(spark, HOURLY_SCHEMA))
+                   .groupBy("hour", "No").agg(*[F.sum(c).alias(c) for c in sums]))
     return (per_patient.groupBy("hour")
             .agg(F.sum("n_readings").alias("n_readings"), F.count(F.lit(1)).alias("n_patients"),
                  (F.sum("sum_T") / F.sum("n_T")).alias("mean_T"), (F.sum("sum_P") / F.sum("n_P")).alias("mean_P")))

@@ -29,17 +29,21 @@ class KeyedLog:
         """Record new versions of some keys; rerunning the same batch id replaces its folder."""
         rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
 
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """Current table: for every key, the row of the latest batch that wrote it.
+    def versions(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """The rows of all batches, each with the number of its ``batch``.
 
         With ``schema``, a log that no batch has written yet reads as an empty table.
         """
         try:
-            log = spark.read.parquet(self.path)
+            return spark.read.parquet(self.path)
         except AnalysisException:
             if schema is None:
                 raise
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(0))
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """Current table: for every key, the row of the latest batch that wrote it."""
+        log = self.versions(spark, schema)
         latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
         return (log.withColumn("_rank", F.row_number().over(latest))
                 .where("_rank = 1").drop("_rank", BATCH))
