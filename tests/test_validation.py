@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
-from vitalspark.operators import naive_bayes, tree
+from vitalspark.operators import logistic, naive_bayes, tree
 from vitalspark.operators.folds import split_rows, stratified_folds
-from vitalspark.plans.validation import folds_of
+from vitalspark.plans.validation import Folds, cv_logistic_fits, folds_of
 
 NAMES = ["a", "b", "c"]
 
@@ -63,3 +63,15 @@ def test_folds_are_kept_with_the_rows(spark):
     for frame in (folds.test(), folds.train()):
         plan = frame._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_logistic_fits_of_all_splits_share_one_copy_of_the_rows(spark, monkeypatch):
+    folds = folds_of(_rows(spark), repeats=2)
+    settings = [logistic.Settings(max_updates=300), logistic.Settings.of(0.05, 1, 2.0, max_updates=300)]
+    direct = [f for s in settings for f in logistic.fit(folds.train(), NAMES, by=["repeat", "fold"], step=s.step, decay=s.decay, max_updates=300)]
+    # Training rows of single splits are not built.
+    monkeypatch.setattr(Folds, "train", None)
+    shared = cv_logistic_fits(folds, NAMES, settings)
+    assert len(shared) == 20 and [f.keys for f in shared] == [f.keys for f in direct]
+    for a, b in zip(shared, direct):
+        assert a.iterations == b.iterations and np.allclose(a.weights, b.weights, rtol=0, atol=1e-8)
