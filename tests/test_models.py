@@ -182,6 +182,19 @@ def test_descent_equals_plain_loop(spark, monkeypatch, width, decay):
     assert found.iterations == updates and np.allclose(found.weights, weights, rtol=0, atol=1e-7)
 
 
+def test_wide_descent_takes_few_passes(spark, monkeypatch):
+    from vitalspark.operators.training_rows import TrainingRows
+    rng = np.random.default_rng(2)
+    X = rng.normal(size=(200, 64))
+    y = (X[:, 0] + rng.normal(size=200) > 0).astype(int)
+    names, passes, total = [f"f{i}" for i in range(64)], [], TrainingRows.total
+    monkeypatch.setattr(TrainingRows, "total", lambda self, *a, **b: passes.append(1) or total(self, *a, **b))
+    found = logistic.fit(_frame(spark, X, y, names), names)[0]
+    weights, updates = plain_descent(X, y, 5001)
+    assert found.iterations == updates and np.allclose(found.weights, weights, rtol=0, atol=1e-7)
+    assert len(passes) < 150
+
+
 def test_weights_do_not_depend_on_layout(spark, monkeypatch):
     from vitalspark.operators import training_rows
     rng = np.random.default_rng(3)
