@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
-from vitalspark.operators import logistic, naive_bayes, tree
+from vitalspark.operators import logistic, naive_bayes, svm, tree
 from vitalspark.operators.folds import split_rows, stratified_folds
+from vitalspark.operators.training_rows import Run
 from vitalspark.plans.validation import Folds, cv_logistic_fits, folds_of
 
 NAMES = ["a", "b", "c"]
@@ -75,3 +76,20 @@ def test_logistic_fits_of_all_splits_share_one_copy_of_the_rows(spark, monkeypat
     assert len(shared) == 20 and [f.keys for f in shared] == [f.keys for f in direct]
     for a, b in zip(shared, direct):
         assert a.iterations == b.iterations and np.allclose(a.weights, b.weights, rtol=0, atol=1e-8)
+
+
+def test_sweeps_send_no_copy_of_the_rows_for_each_number_of_features(spark, monkeypatch):
+    from vitalspark.operators import batched
+    folds = folds_of(_rows(spark), repeats=1)
+    runs = [Run({"fold": f, "k": k}, value=f, equal=False, features=NAMES[:k]) for f in range(5) for k in (1, 2, 3)]
+    # Training rows of single splits are not built, and the three runs of a split share theirs.
+    monkeypatch.setattr(Folds, "train", None)
+    settings = logistic.Settings(max_updates=400)
+    whole, svms = logistic.fit_runs(folds.tagged(), NAMES, runs, settings, "folds"), svm.fit_tagged(folds.tagged(), NAMES, runs, "folds")
+    monkeypatch.setattr(batched, "ROWS_PER_PARTITION", 20)
+    spread = logistic.fit_runs(folds.tagged(), NAMES, runs, settings, "folds")
+    for a, b in zip(whole, spread, strict=True):
+        assert a.keys == b.keys and a.iterations == b.iterations and np.allclose(a.weights, b.weights, rtol=0, atol=1e-8)
+    one = next(f for f in svms if f.keys == {"fold": 1, "k": 2})
+    rows = folds.tagged().where(F.col("folds")[0] != 1)
+    assert np.isclose(svm.objective(rows, one.as_dict(), NAMES), svm.objective(rows, svm.fit(rows, NAMES[:2]), NAMES[:2]), rtol=1e-7)
